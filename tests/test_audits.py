@@ -50,12 +50,12 @@ def test_merge_is_idempotent_and_keeps_newest(spark, data_dir, scratch):
     target = tempfile.mkdtemp(prefix="merge-", dir=scratch)
     pbp = spark.read.parquet(os.path.join(root, "pbp.parquet"))
     older = pbp.where(F.col("updated_at") < F.lit("2024-01-01").cast("timestamp_ntz"))
-    corrections.merge_into(spark, target, pbp, exists=False)
-    first = spark.read.parquet(target)
-    corrections.merge_into(spark, target, older)
-    again = spark.read.parquet(target)
     expected = corrections.latest_versions(pbp)
     cols = expected.columns
-    assert first.select(cols).exceptAll(expected).count() == 0
-    assert again.select(cols).exceptAll(expected).count() == 0
-    assert again.count() == expected.count()
+    corrections.merge_into(spark, target, pbp, exists=False)
+    first = spark.read.parquet(target).select(cols)
+    assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
+    # Merging older versions again must change nothing.
+    corrections.merge_into(spark, target, older)
+    again = spark.read.parquet(target).select(cols)
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
