@@ -4,6 +4,7 @@ checkpoint folder that jobs use to cut lineage."""
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -34,15 +35,19 @@ def build_session(master: str | None = None, app_name: str = "gridshare",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep streaming state write below this folder.  A
-    session without the setting is a configuration error: a machine-local
-    temporary folder would not survive the loss of an executor.
+    Jobs that cut lineage or keep streaming state write below this folder.
+    Only a local-mode session without the setting (a single machine, as in
+    tests) gets a fresh folder of its own; on a cluster the setting is
+    required, because a machine-local folder would not survive the loss of an
+    executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        configured = tempfile.mkdtemp(prefix="gridshare-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured
 
