@@ -41,14 +41,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     required, because a machine-local folder would not survive the loss of an
     executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getCheckpointDir()
+    configured = spark.sparkContext.getCheckpointDir() or \
+        spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
         configured = tempfile.mkdtemp(prefix="gridshare-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
     return configured
 
 
