@@ -95,7 +95,7 @@ def eligible_rows(base: DataFrame, metrics: Sequence[Metric], extra: Sequence[st
     side (the denominator team), category, plus ``extra`` columns and the weight.
 
     With several metrics the plays are read once: each play carries an array of
-    per-metric entries (NULL where not eligible) that is exploded in the same
+    per-metric entries that is exploded and filtered on eligibility in the same
     stage, ahead of the partial aggregation.
     """
     sources = {m.source for m in metrics}
@@ -104,17 +104,20 @@ def eligible_rows(base: DataFrame, metrics: Sequence[Metric], extra: Sequence[st
     weight = [WEIGHT] if _weight(sources.pop()) else []
     carry = ["seas", "week", *extra, *weight]
 
-    def entry(m: Metric):
-        return F.struct(F.lit(m.name).alias("metric_type"), F.col(m.team).alias("team"),
-                        F.col(m.opp).alias("opp"), F.col(m.denominator).alias("side"),
-                        m.category().alias("category"))
+    def fields(m: Metric):
+        return [F.lit(m.name).alias("metric_type"), F.col(m.team).alias("team"),
+                F.col(m.opp).alias("opp"), F.col(m.denominator).alias("side"),
+                m.category().alias("category")]
 
     if len(metrics) == 1:
         m = metrics[0]
-        return base.where(m.eligible()).select(*carry, entry(m).alias("e")).select(*carry, "e.*")
-    entries = F.array(*[F.when(m.eligible(), entry(m)) for m in metrics])
-    return (base.select(*carry, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
-            .select(*carry, "e.*"))
+        return base.where(m.eligible()).select(*carry, *fields(m))
+    # One struct per metric with its eligibility flag; inline + filter are both
+    # code-generated (unlike a higher-order filter over the array).
+    entries = F.array(*[F.struct(F.coalesce(m.eligible(), F.lit(False)).alias("_eligible"),
+                                 *fields(m)) for m in metrics])
+    return (base.select(*carry, F.inline(entries)).where(F.col("_eligible"))
+            .drop("_eligible"))
 
 
 def family_shares(base: DataFrame, metrics: Sequence[Metric]) -> DataFrame:

@@ -84,10 +84,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` below ``root`` in its declared schema."""
-    df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    """Read table ``name`` below ``root`` in its declared schema.
+
+    Declaring the schema skips footer inference; only declared columns are
+    read, and Catalyst prunes the ones a job does not use.
+    """
+    path = os.path.join(root, f"{name}.parquet")
     schema = SCHEMAS.get(name)
-    return conform(df, schema) if schema is not None else df
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 class Tables:
