@@ -142,3 +142,10 @@ def test_text_snapshot_round_trip(spark, scratch):
                            T.StructField("season", T.IntegerType())])
     back = feeds.read_text_snapshot(spark, path, schema).collect()
     assert sorted(((r.season, r.shell, r.qb_pos) for r in back), key=repr) == sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize("name", ["feed_run_audit", "next_page_offsets"])
+def test_run_jobs_match_sql(spark, root, name):
+    from tests.support import assert_same_rows, oracle
+    actual = getattr(feeds, name)(spark, root).toPandas()
+    assert_same_rows(actual, oracle(root, name))
