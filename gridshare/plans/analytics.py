@@ -19,6 +19,7 @@ from gridshare.operators.shares import category_share
 from gridshare.plans.catalogue import BY_KEY, STORED, STORED_PBP, metric
 from gridshare.plans.shares import (WEIGHT, eligible_rows, family_input, pbp_plays,
                                     share_tables)
+from gridshare.session import checkpoint_dir
 from gridshare.sources.tables import Tables
 
 TEAM_TVL = ["metric_type", "seas", "team", "category"]
@@ -58,9 +59,12 @@ def team_vs_league_of(shares: DataFrame) -> DataFrame:
     """Season share of each team and category next to the league's share.
 
     One aggregation to (metric, season, team, category), then window totals:
-    NULL-team rows count for the league and are dropped only at the end.
+    NULL-team rows count for the league and are dropped only at the end.  The
+    rows are clustered by (metric, season) once, which serves all three
+    windows without further exchanges.
     """
-    per = shares.groupBy(*TEAM_TVL).agg(F.sum("plays").alias("team_plays"))
+    per = (shares.groupBy(*TEAM_TVL).agg(F.sum("plays").alias("team_plays"))
+           .repartition("metric_type", "seas"))
     season = Window.partitionBy("metric_type", "seas")
     team = Window.partitionBy("metric_type", "seas", "team")
     category = Window.partitionBy("metric_type", "seas", "category")
@@ -107,25 +111,28 @@ def rolling_shares_of(shares: DataFrame, span: int = 4) -> DataFrame:
     """Trailing ``span``-week shares per team and category.
 
     Each weekly row is copied forward to the ``span`` anchor weeks whose window
-    holds it (a fixed fan-out), restricted to anchors where the team has rows,
-    and summed there.
+    holds it (a fixed fan-out) and summed there.  A bitmask of the source
+    weeks (bit k = k weeks before the anchor) travels with the sums: bit 0
+    marks anchors where the team has rows, and its population count is the
+    number of weeks with rows in the window.  The shares are read once.
     """
     keys = ["metric_type", "seas", "team"]
     weekly = (shares.where(F.col("team").isNotNull())
               .groupBy(*keys, "week", "category").agg(F.sum("plays").alias("plays")))
-    anchors = weekly.select(*keys, F.col("week").alias("anchor")).distinct()
     forward = (weekly.select(*keys, "week", "category", "plays",
                              F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("_ahead"))
-               .withColumn("anchor", F.col("week") + F.col("_ahead")).drop("_ahead"))
-    inside = forward.join(anchors, [*keys, "anchor"], "left_semi")
-    per = inside.groupBy(*keys, "anchor", "category").agg(F.sum("plays").alias("plays4"))
-    weeks = (inside.groupBy(*keys, "anchor")
-             .agg(F.countDistinct("week").cast("int").alias("weeks4")))
+               .withColumn("anchor", F.col("week") + F.col("_ahead")))
+    per = (forward.groupBy(*keys, "anchor", "category")
+           .agg(F.sum("plays").alias("plays4"),
+                F.bit_or(F.expr("shiftleft(1, _ahead)")).alias("_mask"))
+           .repartition(*keys))
     window = Window.partitionBy(*keys, "anchor")
     out = (per.withColumn("total4", F.sum("plays4").over(window))
-           .join(weeks, [*keys, "anchor"]))
+           .withColumn("_weeks", F.bit_or("_mask").over(window))
+           .where((F.col("_weeks").bitwiseAND(F.lit(1))) == 1))
     return out.select(*keys, F.col("anchor").alias("week"), "category", "plays4", "total4",
-                      (F.col("plays4") / F.col("total4")).alias("share4"), "weeks4")
+                      (F.col("plays4") / F.col("total4")).alias("share4"),
+                      F.bit_count("_weeks").cast("int").alias("weeks4"))
 
 
 def rolling_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -134,19 +141,28 @@ def rolling_shares(spark: SparkSession, root: str) -> DataFrame:
 
 
 def week_over_week_change_of(shares: DataFrame) -> DataFrame:
+    """Weekly share per team and category against the team's previous week with rows.
+
+    Windows only, over one read of the shares: the previous week is the
+    greatest earlier week of the team (any category), and the category's own
+    previous row counts only when it falls in that week.
+    """
     keys = ["metric_type", "seas", "team"]
     weekly = (shares.where(F.col("team").isNotNull())
-              .groupBy(*keys, "week", "category").agg(F.sum("plays").alias("plays")))
-    weekly = weekly.withColumn(
-        "share", F.col("plays") / F.sum("plays").over(Window.partitionBy(*keys, "week")))
-    team_weeks = weekly.select(*keys, "week").distinct().withColumn(
-        "prev_week", F.lag("week").over(Window.partitionBy(*keys).orderBy("week")))
-    current = weekly.join(team_weeks, [*keys, "week"])
-    previous = weekly.select(*keys, F.col("week").alias("prev_week"), "category",
-                             F.col("share").alias("prev_share"))
-    out = _null_safe(current, previous, [*keys, "prev_week", "category"], "left")
-    return out.select(*keys, "week", "category", "share", "prev_week", "prev_share",
-                      (F.col("share") - F.col("prev_share")).alias("change"))
+              .groupBy(*keys, "week", "category").agg(F.sum("plays").alias("plays"))
+              .repartition(*keys))
+    week_total = Window.partitionBy(*keys, "week")
+    earlier = (Window.partitionBy(*keys).orderBy("week")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    by_category = Window.partitionBy(*keys, "category").orderBy("week")
+    out = (weekly.withColumn("share", F.col("plays") / F.sum("plays").over(week_total))
+           .withColumn("prev_week", F.max("week").over(earlier))
+           .withColumn("_lag_week", F.lag("week").over(by_category))
+           .withColumn("_lag_share", F.lag("share").over(by_category)))
+    prev_share = F.when(F.col("_lag_week") == F.col("prev_week"), F.col("_lag_share"))
+    return out.select(*keys, "week", "category", "share", "prev_week",
+                      prev_share.alias("prev_share"),
+                      (F.col("share") - prev_share).alias("change"))
 
 
 def week_over_week_change(spark: SparkSession, root: str) -> DataFrame:
@@ -340,8 +356,15 @@ def team_similarity_of(tvl: DataFrame) -> DataFrame:
 
 
 def team_similarity(spark: SparkSession, root: str) -> DataFrame:
-    """Teams with similar tendency profiles across all metrics in a season."""
-    return team_similarity_of(team_vs_league_of(_shares(spark, root)))
+    """Teams with similar tendency profiles across all metrics in a season.
+
+    The profiles (aggregated season shares, bounded by teams × categories) are
+    checkpointed to the shared checkpoint folder once, because the pairing
+    reads them several times.
+    """
+    checkpoint_dir(spark)
+    profiles = team_vs_league_of(_shares(spark, root)).checkpoint(eager=True)
+    return team_similarity_of(profiles)
 
 
 # ------------------------------------------------- opponent-adjusted pass rate
