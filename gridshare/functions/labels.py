@@ -42,3 +42,15 @@ def label_size(week_span: Column, rate: Column) -> Column:
     step = (F.when(rate >= 0.30, 5.0).when(rate >= 0.15, 4.0)
             .when(rate >= 0.02, 3.0).otherwise(2.0))
     return scale * step
+
+
+def metric_slug(metric_type: Column) -> Column:
+    """Metric name with spaces turned into underscores (file and folder names)."""
+    return F.translate(metric_type, " ", "_")
+
+
+def chart_title(custom: str | None, team_name: Column, metric_type: Column) -> Column:
+    """The custom title when it is non-empty, else '<team name> <metric>'."""
+    if custom:
+        return F.lit(custom)
+    return F.concat(team_name, F.lit(" "), metric_type)

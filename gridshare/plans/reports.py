@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridshare.functions.labels import (game_result, label_size, percent_label,
+from gridshare.functions.labels import (chart_title, game_result, label_size, percent_label,
                                         result_color, score_text)
 from gridshare.functions.palette import DEFAULT_COLOR, palette_frame
 from gridshare.plans.catalogue import STORED, metric
@@ -216,8 +216,12 @@ def chart_series(spark: SparkSession, root: str, metric_name: str = DEFAULT_METR
 
 
 def chart_summary(spark: SparkSession, root: str, metric_name: str = DEFAULT_METRIC,
-                  lo: int = DEFAULT_WEEKS[0], hi: int = DEFAULT_WEEKS[1]) -> DataFrame:
-    """One row per report: weeks covered, chart title, subtitle and export file name."""
+                  lo: int = DEFAULT_WEEKS[0], hi: int = DEFAULT_WEEKS[1],
+                  title: str | None = None) -> DataFrame:
+    """One row per report: weeks covered, chart title, subtitle and export file name.
+
+    ``title`` replaces the default '<team name> <metric>' title when non-empty.
+    """
     t = Tables(spark, root)
     rows = report_rows(metric_shares(t, metric(metric_name)), lo, hi)
     extent = rows.groupBy(*REPORT_KEYS).agg(F.min("week").alias("first_week"),
@@ -226,7 +230,7 @@ def chart_summary(spark: SparkSession, root: str, metric_name: str = DEFAULT_MET
     first, last = F.col("first_week").cast("string"), F.col("last_week").cast("string")
     return (extent.join(names, F.col("team") == F.col("_abbr"), "left")
             .select(*REPORT_KEYS, "first_week", "last_week",
-                    F.concat(F.col("team_name"), F.lit(" "), F.col("metric_type")).alias("title"),
+                    chart_title(title, F.col("team_name"), F.col("metric_type")).alias("title"),
                     F.concat(F.col("seas").cast("string"), F.lit("  | Weeks "), first,
                              F.lit(" - "), last).alias("subtitle"),
                     F.concat(F.col("metric_type"), F.lit("_"), F.col("team"), F.lit("_Weeks_"),
