@@ -24,12 +24,18 @@ from gridshare.sources.tables import Tables
 OBJECT_COLUMNS = ["run_id", "feed", "season", "start", "position", "fields"]
 
 
-def complete_objects(feed_pages: DataFrame) -> DataFrame:
-    """Objects of the accepted non-empty pages of complete paged runs."""
-    complete = (run_states(feed_pages).where(F.col("feed").isin(*PAGED_FEEDS)
-                                             & (F.col("state") == COMPLETE))
+def complete_objects(feed_pages: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Objects of the accepted non-empty pages of complete paged runs.
+
+    ``runs`` optionally narrows the result to the listed run ids.
+    """
+    accepted = accepted_pages(feed_pages)
+    complete = (run_states(feed_pages, accepted=accepted)
+                .where(F.col("feed").isin(*PAGED_FEEDS) & (F.col("state") == COMPLETE))
                 .select("run_id"))
-    pages = accepted_pages(feed_pages).join(complete, "run_id", "left_semi")
+    if runs is not None:
+        complete = complete.join(runs.select("run_id"), "run_id", "left_semi")
+    pages = accepted.join(F.broadcast(complete), "run_id", "left_semi")
     return page_objects(pages).select(*OBJECT_COLUMNS)
 
 
@@ -71,7 +77,7 @@ def ingest_json_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_run_audit(spark: SparkSession, root: str) -> DataFrame:
     """Validate every fetch run: requests, failures, pages, objects and state."""
-    return run_states(Tables(spark, root).feed_pages).drop("first_empty")
+    return run_states(Tables(spark, root).feed_pages).drop("last_accepted_at")
 
 
 def next_page_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -111,11 +117,8 @@ def type_charts(objects: DataFrame) -> DataFrame:
 
 def latest_complete_runs(feed_pages: DataFrame, feed: str) -> DataFrame:
     """Per season, the complete run of ``feed`` whose last accepted fetch is latest."""
-    last_accepted = accepted_pages(feed_pages).groupBy("run_id").agg(
-        F.max("fetched_at").alias("last_accepted"))
-    runs = (run_states(feed_pages).where((F.col("feed") == feed) & (F.col("state") == COMPLETE))
-            .join(last_accepted, "run_id"))
-    order = Window.partitionBy("season").orderBy(F.col("last_accepted").desc(),
+    runs = run_states(feed_pages).where((F.col("feed") == feed) & (F.col("state") == COMPLETE))
+    order = Window.partitionBy("season").orderBy(F.col("last_accepted_at").desc(),
                                                  F.col("run_id").desc())
     return runs.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1) \
         .select("run_id")
@@ -123,9 +126,8 @@ def latest_complete_runs(feed_pages: DataFrame, feed: str) -> DataFrame:
 
 def land_charts_feed(spark: SparkSession, root: str) -> DataFrame:
     """Typed charts rows of the latest complete run per season."""
-    pages = Tables(spark, root).feed_pages
-    objects = complete_objects(pages).where(F.col("feed") == "charts") \
-        .join(latest_complete_runs(pages, "charts"), "run_id", "left_semi")
+    pages = Tables(spark, root).feed_pages.where(F.col("feed") == "charts")
+    objects = complete_objects(pages, latest_complete_runs(pages, "charts"))
     return type_charts(objects)
 
 
