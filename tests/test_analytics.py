@@ -23,9 +23,10 @@ JOBS = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
-def test_analytics_match_oracle(spark, data_dir, module, name):
-    root = os.path.join(data_dir, "sf0.01")
+def test_analytics_match_oracle(spark, data_dir, module, name, folder):
+    root = os.path.join(data_dir, folder)
     actual = getattr(module, name)(spark, root).toPandas()
     expected = oracle(root, name)
     assert_same_rows(actual, expected)

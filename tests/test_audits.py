@@ -16,10 +16,7 @@ JOBS = [(audits, "normalize_charts"), (audits, "charted_feed"), (audits, "feed_j
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
 def test_audit_matches_oracle(spark, data_dir, module, name, folder):
-    root = os.path.join(data_dir, folder) if folder != "odd" else os.path.join(
-        os.path.dirname(data_dir.rstrip("/")), os.path.basename(data_dir.rstrip("/")), "odd")
-    if not os.path.exists(os.path.join(root, "charts.parquet")):
-        pytest.skip("no such folder")
+    root = os.path.join(data_dir, folder)
     actual = getattr(module, name)(spark, root).toPandas()
     assert_same_rows(actual, oracle(root, name))
 

@@ -10,9 +10,10 @@ from gridshare.plans.shares import SHARE_COLUMNS, build_share_tables
 from tests.support import assert_same_rows, oracle
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("key", [m.key for m in METRICS])
-def test_metric_matches_row_level_oracle(spark, data_dir, key):
-    root = os.path.join(data_dir, "sf0.01")
+def test_metric_matches_row_level_oracle(spark, data_dir, key, folder):
+    root = os.path.join(data_dir, folder)
     actual = getattr(metrics, key)(spark, root).toPandas()
     assert list(actual.columns) == SHARE_COLUMNS
     assert len(actual) > 0

@@ -13,9 +13,10 @@ JOBS = ["team_results", "week_annotations", "team_records", "schedule_byes", "cu
         "team_report", "default_report", "category_order", "chart_series", "chart_summary"]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", JOBS)
-def test_report_matches_oracle(spark, data_dir, name):
-    root = os.path.join(data_dir, "sf0.01")
+def test_report_matches_oracle(spark, data_dir, name, folder):
+    root = os.path.join(data_dir, folder)
     actual = getattr(reports, name)(spark, root).toPandas()
     assert_same_rows(actual, oracle(root, name))
 
