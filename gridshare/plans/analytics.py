@@ -196,6 +196,30 @@ def assert_share_tables_ok(checks: DataFrame) -> None:
         raise ValueError(f"share table checks failed, e.g. {[r.asDict() for r in bad]}")
 
 
+# z of a two-sided 95% interval.
+Z_95 = 1.959963984540054
+
+
+def share_intervals_of(tvl: DataFrame, z: float = Z_95) -> DataFrame:
+    """Wilson score interval of each team's season share, and whether the
+    league's share lies outside it (a tendency beyond sampling noise)."""
+    n = F.sum("team_plays").over(Window.partitionBy("metric_type", "seas", "team"))
+    rows = tvl.withColumn("team_total", n)
+    p, total = F.col("team_share"), F.col("team_total")
+    z2 = z * z
+    denom = 1 + z2 / total
+    center = (p + z2 / (2 * total)) / denom
+    half = z * F.sqrt(p * (1 - p) / total + z2 / (4 * total * total)) / denom
+    out = rows.withColumn("lower", center - half).withColumn("upper", center + half)
+    outside = (F.col("league_share") < F.col("lower")) | (F.col("league_share") > F.col("upper"))
+    return out.select(*TEAM_TVL, "team_plays", "team_total", "team_share", "lower", "upper",
+                      "league_share", outside.alias("differs"))
+
+
+def share_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """95% intervals of each team's season category shares against the league's share."""
+    return share_intervals_of(team_vs_league_of(_shares(spark, root)))
+
 # ------------------------------------------------ regroupings of metric rows
 
 def defense_allowed_shares(spark: SparkSession, root: str) -> DataFrame:

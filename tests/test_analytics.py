@@ -19,6 +19,7 @@ JOBS = [
     (analytics, "situational_pass_rate"), (analytics, "neutral_pass_rate"),
     (analytics, "red_zone_tendencies"), (analytics, "pressure_by_rushers"),
     (analytics, "share_table_checks"), (analytics, "team_similarity"),
+    (analytics, "share_intervals"),
     (shares, "eligible_play_counts"), (shares, "build_share_tables"),
 ]
 
