@@ -1,44 +1,11 @@
-"""Rule-based classification of plays into categories."""
+"""Predicates shared by jobs that select plays outside the metric catalogue."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def first_match(rules: Sequence[tuple[Column, Column | str]],
-                default: Column | str | None = None) -> Column:
-    """``CASE WHEN`` chain: the first rule whose condition is true wins.
-
-    A NULL condition does not match.  Without a default, an unmatched row gets
-    a NULL category (it still counts as eligible in a share).
-    """
-    expr = None
-    for condition, label in rules:
-        value = label if isinstance(label, Column) else F.lit(label)
-        expr = F.when(condition, value) if expr is None else expr.when(condition, value)
-    if default is not None:
-        expr = expr.otherwise(default if isinstance(default, Column) else F.lit(default))
-    return expr
-
-
-def lookup(column: Column, mapping: dict[str, str], default: Column | str | None = None) -> Column:
-    """Many-to-one code → label lookup by exact match, as a rule chain."""
-    return first_match([(column == key, label) for key, label in mapping.items()], default)
-
-
-def present(column: Column) -> Column:
-    """Not NULL and not the empty string."""
-    return column.isNotNull() & (column != "")
-
-
-def measured(column: Column) -> Column:
-    """A numeric measure that is not NULL and not NaN."""
-    return column.isNotNull() & ~F.isnan(column)
-
-
 def exactly_one(a: Column, b: Column) -> Column:
     """``a + b = 1``: exactly one of two 0/1 flags set; NULL fails."""
     return F.coalesce((a + b) == 1, F.lit(False))

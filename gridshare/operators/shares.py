@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,9 +36,3 @@ def category_share(rows: DataFrame, keys: Sequence[str], denominator: Sequence[s
     total = F.sum(plays).over(Window.partitionBy(*denominator))
     return counted.withColumn(rate, F.col(plays) / total)
 
-
-def shares_of(rows: DataFrame, keys: Sequence[str], share_keys: Sequence[str],
-              value: Column | str, out: str) -> DataFrame:
-    """Add ``out`` = value / sum(value) over ``share_keys`` on already-aggregated rows."""
-    v = F.col(value) if isinstance(value, str) else value
-    return rows.withColumn(out, v / F.sum(v).over(Window.partitionBy(*share_keys)))

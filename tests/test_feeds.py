@@ -149,3 +149,34 @@ def test_run_jobs_match_sql(spark, root, name):
     from tests.support import assert_same_rows, oracle
     actual = getattr(feeds, name)(spark, root).toPandas()
     assert_same_rows(actual, oracle(root, name))
+
+
+def test_reporting_of_unusable_runs(spark, root):
+    pages = spark.read.parquet(os.path.join(root, "feed_pages.parquet"))
+    runs = brute_runs(pd.read_parquet(os.path.join(root, "feed_pages.parquet")))
+    quarantined = {r.run_id: r.reason for r in feeds.quarantined_runs(pages).collect()}
+    assert quarantined == {k: r["state"] for k, r in runs.items()
+                           if r["feed"] in PAGED and r["state"] != "complete"}
+    unusable = {r.run_id for r in feeds.unusable_documents(pages).collect()}
+    assert unusable == {k for k, r in runs.items()
+                        if r["feed"] not in PAGED and r["accepted"].get(0) is None}
+
+
+def test_resumed_run_lands_the_same_rows(spark, data_dir, scratch):
+    import tempfile
+    from pyspark.sql import functions as F
+    from gridshare.sources.feed_pages import accepted_pages, page_objects, resume_offsets
+    root = os.path.join(data_dir, "sf0.01")
+    pages = spark.read.parquet(os.path.join(root, "feed_pages.parquet"))
+    full = feeds.complete_objects(pages)
+    # Cut every run after its first page, as if fetching had stopped there.
+    cut = pages.where(F.col("start") < 1000)
+    resume = resume_offsets(cut)
+    landed = tempfile.mkdtemp(prefix="landed-", dir=scratch)
+    first = page_objects(accepted_pages(cut)).select(*feeds.OBJECT_COLUMNS)
+    feeds.land_objects(first.join(full.select("run_id").distinct(), "run_id", "left_semi"), landed)
+    feeds.append_resumed_pages(full, resume, landed)
+    got = spark.read.parquet(landed).select(*feeds.OBJECT_COLUMNS)
+    a = got.withColumn("fields", F.array_sort(F.map_entries("fields")))
+    b = full.withColumn("fields", F.array_sort(F.map_entries("fields")))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
