@@ -12,6 +12,7 @@ from gridshare.operators.shares import category_share
 from gridshare.plans.catalogue import STORED_PBP
 from gridshare.plans.corrections import merge_into
 from gridshare.plans.shares import SHARE_COLUMNS, eligible_rows, pbp_plays
+from gridshare.session import checkpoint_dir
 from gridshare.sources.tables import PBP_SCHEMA
 from gridshare.streaming.sources import state_path, stream_table, table_exists
 
@@ -50,29 +51,39 @@ def run_share_stream(spark: SparkSession, source: str, counts: str, shares: str,
                      checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Keep the play-by-play share tables current as rows stream in.
 
-    Every batch's eligible-row counts are stored under its batch id
-    (overwritten if the batch is replayed, never added twice); then each
-    (season, week) touched by the batch is recomputed from the counts of all
-    batches and its shares partition replaced.  Denominator groups lie inside
-    one (season, week), so the recomputed weeks are complete.
+    State is one partition per (season, week) holding the eligible-row counts
+    of every batch applied so far and the id of the last batch applied.  A
+    batch adds its counts to the weeks it touches, unless a week already
+    records that batch (a replay after a restart), and replaces those weeks'
+    count and share partitions.  Denominator groups lie inside one (season,
+    week), so the recomputed weeks are complete, and the state stays one
+    compacted partition per week however long the stream runs.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = eligible_rows(pbp_plays(batch), list(STORED_PBP))
-        batch_counts = (rows.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("plays"))
-                        .withColumn("batch_id", F.lit(batch_id))).persist()
-        (batch_counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("seas", "week", "batch_id").parquet(counts))
         session = batch.sparkSession
-        touched = batch_counts.select("seas", "week").distinct()
-        stored = session.read.parquet(counts).join(F.broadcast(touched), ["seas", "week"],
-                                                   "left_semi")
-        summed = stored.groupBy(*COUNT_KEYS).agg(F.sum("plays").alias("n"))
-        weekly = category_share(summed, COUNT_KEYS, ["metric_type", "seas", "week", "side"],
-                                weight="n")
+        rows = eligible_rows(pbp_plays(batch), list(STORED_PBP))
+        fresh = rows.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("plays"))
+        touched = fresh.select("seas", "week").distinct()
+        if table_exists(session, counts):
+            stored = (session.read.parquet(counts)
+                      .join(F.broadcast(touched), ["seas", "week"], "left_semi"))
+            applied = (stored.where(F.col("last_batch") >= batch_id)
+                       .select("seas", "week").distinct())
+            fresh = fresh.join(F.broadcast(applied), ["seas", "week"], "left_anti")
+            combined = stored.select(*COUNT_KEYS, "plays").unionByName(fresh)
+        else:
+            combined = fresh
+        merged = (combined.groupBy(*COUNT_KEYS).agg(F.sum("plays").alias("plays"))
+                  .withColumn("last_batch", F.lit(batch_id))
+                  .checkpoint(eager=True))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("seas", "week").parquet(counts))
+        weekly = category_share(merged.withColumnRenamed("plays", "n"), COUNT_KEYS,
+                                ["metric_type", "seas", "week", "side"], weight="n")
         (weekly.select(*SHARE_COLUMNS).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("seas", "week").parquet(shares))
-        batch_counts.unpersist()
 
+    checkpoint_dir(spark)
     query = (stream_table(spark, source, PBP_SCHEMA, max_files_per_trigger).writeStream
              .foreachBatch(update).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -106,3 +106,26 @@ def test_feed_stream_equals_batch(spark, data_dir, fresh):
     assert same(got, expected)
     states = {r.run_id: r.state for r in quarantined(spark, paths[1]).collect()}
     assert all(s in ("malformed", "failed") for s in states.values())
+
+
+def test_share_stream_replayed_batch_is_not_added_twice(spark, data_dir, fresh):
+    import shutil
+    root = os.path.join(data_dir, "sf0.001")
+    src = fresh("replay-src")
+    split_table(os.path.join(root, "pbp.parquet"), src, 2, order="shuffle")
+    state = fresh("replay-state")
+    paths = [os.path.join(state, p) for p in ("counts", "shares", "checkpoint")]
+    run_share_stream(spark, src, *paths, max_files_per_trigger=1)
+    # Simulate a crash after the last batch's writes but before its commit:
+    # a copy of the checkpoint without that batch's commit replays it.
+    replay = os.path.join(state, "checkpoint-replay")
+    shutil.copytree(paths[2], replay)
+    commits = sorted(os.listdir(os.path.join(replay, "commits")), key=lambda n: (len(n), n))
+    last = [n for n in commits if n.isdigit()][-1]
+    os.rename(os.path.join(replay, "commits", last), os.path.join(state, "removed-commit"))
+    crc = os.path.join(replay, "commits", f".{last}.crc")
+    if os.path.exists(crc):
+        os.rename(crc, os.path.join(state, "removed-commit.crc"))
+    run_share_stream(spark, src, paths[0], paths[1], replay, max_files_per_trigger=1)
+    expected = share_tables(Tables(spark, root), STORED_PBP)
+    assert same(read_stream_shares(spark, paths[1]), expected)
