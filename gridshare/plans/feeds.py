@@ -70,6 +70,12 @@ def unusable_documents(feed_pages: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def write_document_snapshots(objects: DataFrame, path: str) -> None:
+    """Overwrite one JSON-lines snapshot per feed and season of document objects."""
+    (objects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("feed", "season").json(path))
+
+
 def ingest_json_documents(spark: SparkSession, root: str) -> DataFrame:
     """Read the unpaged feed documents (game lists, player lookups) into one row per object."""
     return document_objects(Tables(spark, root).feed_pages)
@@ -98,21 +104,46 @@ def _integer(value: Column, dtype: str) -> Column:
     return F.when(d == F.floor(d), d.cast(dtype))
 
 
-CHARTS_TEXT = ["off", "def", "type", "concept", "shell", "rte", "qb_pos"]
+# Declared object schema of each feed: flattened field name → type.  Nested
+# objects are flattened to parent_child names; arrays stay JSON text.
+FEED_SCHEMAS = {
+    "charts": [("gid", "bigint"), ("pid", "bigint"), ("off", "string"), ("def", "string"),
+               ("type", "string"), ("concept", "string"), ("shell", "string"), ("rte", "string"),
+               ("ttp", "double"), ("ttpr", "double"), ("pap", "int"), ("qbp", "int"),
+               ("pru", "int"), ("box", "int"), ("qb_pos", "string"), ("meta_rev", "int"),
+               ("meta_charter", "string")],
+    "plays": [("gid", "bigint"), ("pid", "bigint"), ("off", "string"), ("def", "string"),
+              ("type", "string"), ("qtr", "int"), ("clock", "string"), ("situation_down", "int"),
+              ("situation_dist", "int"), ("situation_los", "int")],
+    "participation": [("gid", "bigint"), ("pid", "bigint"), ("team", "string"),
+                      ("offense", "string"), ("defense", "string")],
+    "games": [("gid", "bigint"), ("seas", "int"), ("week", "int"), ("home", "string"),
+              ("away", "string"), ("venue_name", "string"), ("venue_roof", "string")],
+    "players": [("id", "bigint"), ("name", "string"), ("team", "string"), ("pos", "string")],
+}
 
 
-def type_charts(objects: DataFrame) -> DataFrame:
-    """Charts feed objects in the charts schema; strings kept exactly as sent."""
+def typed_field(value: Column, dtype: str) -> Column:
+    """A flattened field in its declared type: integers and doubles from numbers
+    or numeric strings (blank, malformed, NaN → NULL); strings exactly as sent."""
+    if dtype in ("int", "bigint"):
+        return _integer(value, dtype)
+    if dtype == "double":
+        return _number(value)
+    return value
+
+
+def typed_objects(objects: DataFrame, feed: str) -> DataFrame:
+    """Objects of one feed with one column per declared field."""
     f = F.col("fields")
+    keys = [c for c in ("season", "run_id", "start", "position") if c in objects.columns]
     return objects.select(
-        F.col("season"), "run_id", "start", "position",
-        _integer(f["gid"], "bigint").alias("gid"), _integer(f["pid"], "bigint").alias("pid"),
-        *[f[name].alias(name) for name in CHARTS_TEXT[:6]],
-        _number(f["ttp"]).alias("ttp"), _number(f["ttpr"]).alias("ttpr"),
-        _integer(f["pap"], "int").alias("pap"), _integer(f["qbp"], "int").alias("qbp"),
-        _integer(f["pru"], "int").alias("pru"), _integer(f["box"], "int").alias("box"),
-        f["qb_pos"].alias("qb_pos"),
-        _integer(f["meta_rev"], "int").alias("meta_rev"), f["meta_charter"].alias("meta_charter"))
+        *keys, *[typed_field(f[name], dtype).alias(name) for name, dtype in FEED_SCHEMAS[feed]])
+
+
+def type_charts(objects: DataFrame) -> DataFrame:
+    """Charts feed objects in the charts schema; strings kept exactly as sent."""
+    return typed_objects(objects, "charts")
 
 
 def latest_complete_runs(feed_pages: DataFrame, feed: str) -> DataFrame:

@@ -180,3 +180,20 @@ def test_resumed_run_lands_the_same_rows(spark, data_dir, scratch):
     a = got.withColumn("fields", F.array_sort(F.map_entries("fields")))
     b = full.withColumn("fields", F.array_sort(F.map_entries("fields")))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_typed_objects_and_document_snapshots(spark, data_dir, scratch):
+    import tempfile
+    from pyspark.sql import functions as F
+    root = os.path.join(data_dir, "sf0.01")
+    pages = spark.read.parquet(os.path.join(root, "feed_pages.parquet"))
+    plays = feeds.typed_objects(feeds.complete_objects(pages).where(F.col("feed") == "plays"), "plays")
+    assert plays.where(F.col("gid").isNull()).count() == 0
+    assert dict(plays.dtypes)["situation_los"] == "int"
+    docs = feeds.document_objects(pages)
+    path = tempfile.mkdtemp(prefix="docs-", dir=scratch)
+    feeds.write_document_snapshots(docs, path)
+    back = spark.read.schema(docs.schema).json(path)
+    assert back.count() == docs.count()
+    games = feeds.typed_objects(docs.where(F.col("feed") == "games"), "games")
+    assert games.where(F.col("seas").isNull()).count() == 0
