@@ -220,6 +220,40 @@ def share_intervals(spark: SparkSession, root: str) -> DataFrame:
     """95% intervals of each team's season category shares against the league's share."""
     return share_intervals_of(team_vs_league_of(_shares(spark, root)))
 
+def opponent_scouting_of(shares: DataFrame, results: DataFrame, last_week: int = 22) -> DataFrame:
+    """For each team's game, the opponent's season-to-date shares before that week.
+
+    Each weekly row of a team is carried forward to every later week of the
+    season (a fan-out of at most ``last_week`` on aggregated rows) and summed
+    there, giving per team, week and category the plays of all earlier weeks;
+    games then look their opponent up by (season, opponent, week).
+    """
+    keys = ["metric_type", "seas", "team"]
+    weekly = (shares.where(F.col("team").isNotNull())
+              .groupBy(*keys, "week", "category").agg(F.sum("plays").alias("plays")))
+    later = F.when(F.col("week") < last_week,
+                   F.sequence(F.col("week") + 1, F.lit(last_week)))
+    carried = weekly.select(*keys, "category", "plays", F.explode(later).alias("target"))
+    before = (carried.groupBy(*keys, "target", "category")
+              .agg(F.sum("plays").alias("opp_plays_before"))
+              .withColumn("opp_total_before",
+                          F.sum("opp_plays_before").over(Window.partitionBy(*keys, "target"))))
+    games = results.select("game_id", F.col("season").alias("seas"), "week", "team", "opponent")
+    scouted = before.select("metric_type", "seas", F.col("team").alias("opponent"),
+                            F.col("target").alias("week"), "category", "opp_plays_before",
+                            "opp_total_before")
+    out = games.join(scouted, ["seas", "opponent", "week"])
+    return out.select("game_id", "seas", "week", "team", "opponent", "metric_type", "category",
+                      "opp_plays_before", "opp_total_before",
+                      (F.col("opp_plays_before") / F.col("opp_total_before"))
+                      .alias("opp_share_before"))
+
+
+def opponent_scouting(spark: SparkSession, root: str) -> DataFrame:
+    """Before each game, the opponent's season-to-date category shares per metric."""
+    from gridshare.plans.reports import results_of
+    return opponent_scouting_of(_shares(spark, root), results_of(Tables(spark, root).schedule))
+
 # ------------------------------------------------ regroupings of metric rows
 
 def defense_allowed_shares(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ JOBS = [
     (analytics, "situational_pass_rate"), (analytics, "neutral_pass_rate"),
     (analytics, "red_zone_tendencies"), (analytics, "pressure_by_rushers"),
     (analytics, "share_table_checks"), (analytics, "team_similarity"),
-    (analytics, "share_intervals"),
+    (analytics, "share_intervals"), (analytics, "opponent_scouting"),
     (shares, "eligible_play_counts"), (shares, "build_share_tables"),
 ]
 
