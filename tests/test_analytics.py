@@ -66,11 +66,23 @@ def test_air_yards_quantiles_within_rank_tolerance(spark, data_dir):
             assert _rank_window_ok(values, getattr(row, col), q, 0.01 * len(values)), (row, q)
 
 
-def test_time_to_pass_quantiles_count_join_matches(spark, data_dir):
+def test_time_to_pass_quantiles_within_rank_tolerance(spark, data_dir):
+    from tests.support import SQL_DIR
     root = os.path.join(data_dir, "sf0.01")
     got = analytics.approx_time_to_pass_quantiles(spark, root).toPandas()
-    eligible = oracle(root, "metric_time_to_pass").groupby(["seas", "team"], dropna=False)["plays"].sum()
-    assert int(got["plays"].sum()) == int(eligible.sum())
+    sql = (SQL_DIR / "metric_time_to_pass.sql").read_text()
+    feed_rows = sql[sql.index("WITH "):sql.index(",\neligible AS (")]
+    raw = duckdb_query(root, feed_rows + """
+        SELECT seas, off_team AS team, ttp FROM feed_rows WHERE ttp IS NOT NULL AND NOT isnan(ttp)""")
+    groups = {(k[0] if k[0] == k[0] else None, k[1] if k[1] == k[1] else None): list(g.ttp)
+              for k, g in raw.groupby(["seas", "team"], dropna=False)}
+    assert len(got) == len(groups)
+    for row in got.itertuples(index=False):
+        seas = None if row.seas != row.seas or row.seas is None else int(row.seas)
+        values = groups[(seas, row.team)]
+        assert row.plays == len(values)
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            assert _rank_window_ok(values, getattr(row, col), q, 0.01 * len(values)), (row, q)
 
 
 def test_adjusted_pass_rate_solves_least_squares(spark, data_dir):

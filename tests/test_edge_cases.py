@@ -12,7 +12,7 @@ from gridshare.sources.tables import CHARTS_SCHEMA, GAMES_SCHEMA, PBP_SCHEMA, PL
 
 
 def pbp_rows(spark, rows):
-    """Play-by-play rows for one team-week; unspecified columns are NULL."""
+    """Play-by-play rows for one team-week, made up for the test; unspecified columns are NULL."""
     full = []
     for i, r in enumerate(rows):
         base = {"game_id": "g", "play_id": i, "season": 2023, "week": 1, "posteam": "NYG",
@@ -73,6 +73,7 @@ def test_dropback_first_rule_wins(spark):
 
 
 def feed(spark, charts, plays=None, games=None):
+    # Charted snaps, feed plays and games made up for the test.
     def frame(rows, schema, defaults):
         full = [tuple(_typed({**defaults, **r}.get(f.name), f) for f in schema.fields) for r in rows]
         return spark.createDataFrame(full, schema)

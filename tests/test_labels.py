@@ -22,6 +22,7 @@ def test_result_colour_and_score_text(spark):
 
 
 def test_slug_title_and_team_codes(spark):
+    # Made-up team names and codes.
     df = spark.createDataFrame([("Air Yards", "New York", "CLV"), ("Run Gap", None, "nyg")],
                                "m string, name string, code string")
     rows = df.select(metric_slug(F.col("m")), chart_title(None, F.col("name"), F.col("m")),
