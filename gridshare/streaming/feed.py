@@ -13,6 +13,9 @@ from gridshare.sources.feed_pages import run_states
 from gridshare.sources.tables import FEED_PAGES_SCHEMA
 from gridshare.streaming.sources import state_path, stream_table, table_exists
 
+OBJECT_SCHEMA = ("run_id bigint, feed string, season int, start bigint, position int, "
+                 "fields map<string,string>")
+
 
 def run_feed_stream(spark: SparkSession, source: str, landed: str, status: str, output: str,
                     checkpoint: str, max_files_per_trigger: int | None = None) -> None:
@@ -61,6 +64,5 @@ def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
                     path("checkpoint"))
     out = path("output")
     if not table_exists(spark, out):
-        return spark.createDataFrame([], "run_id bigint, feed string, season int, start bigint, "
-                                         "position int, fields map<string,string>")
-    return spark.read.parquet(out).select(*OBJECT_COLUMNS)
+        return spark.createDataFrame([], OBJECT_SCHEMA)
+    return spark.read.schema(OBJECT_SCHEMA).parquet(out).select(*OBJECT_COLUMNS)
