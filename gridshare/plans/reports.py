@@ -237,15 +237,18 @@ def chart_summary(spark: SparkSession, root: str, metric_name: str = DEFAULT_MET
                              first, F.lit("-"), last, F.lit(".png")).alias("file_name")))
 
 
-def category_colors(spark: SparkSession, root: str) -> DataFrame:
-    """Display colour of every (metric, category) in the stored share tables.
+def with_category_colors(rows: DataFrame, palette: DataFrame) -> DataFrame:
+    """Attach ``color`` by exact label (trailing spaces count); unlisted labels
+    and the NULL category get the default grey.  The palette is a fixed
+    90-label table, broadcast to the join."""
+    labels = F.broadcast(palette.withColumnRenamed("category", "_label")
+                         .withColumnRenamed("color", "_color"))
+    return (rows.join(labels, F.col("category") == F.col("_label"), "left")
+            .withColumn("color", F.coalesce(F.col("_color"), F.lit(DEFAULT_COLOR)))
+            .drop("_label", "_color"))
 
-    Labels match the palette exactly (trailing spaces count); unlisted labels
-    and the NULL category get the default grey.
-    """
-    categories = share_tables(Tables(spark, root), STORED).select("metric_type",
-                                                                   "category").distinct()
-    palette = F.broadcast(palette_frame(spark).withColumnRenamed("category", "_label"))
-    return (categories.join(palette, F.col("category") == F.col("_label"), "left")
-            .select("metric_type", "category",
-                    F.coalesce(F.col("color"), F.lit(DEFAULT_COLOR)).alias("color")))
+
+def category_colors(spark: SparkSession, root: str) -> DataFrame:
+    """The stored share rows with each category's display colour attached."""
+    rows = share_tables(Tables(spark, root), STORED)
+    return with_category_colors(rows, palette_frame(spark)).select(*SHARE_COLUMNS, "color")
