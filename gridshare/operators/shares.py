@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -36,3 +36,11 @@ def category_share(rows: DataFrame, keys: Sequence[str], denominator: Sequence[s
     total = F.sum(plays).over(Window.partitionBy(*denominator))
     return counted.withColumn(rate, F.col(plays) / total)
 
+
+
+def exact_sum(column: str, window: WindowSpec | None = None) -> Column:
+    """Sum of rates that does not depend on row order: each rate is rounded to
+    12 decimals and summed as a decimal, then returned as a double.  Ranks and
+    stack bounds built on it are the same however the rows are partitioned."""
+    total = F.sum(F.col(column).cast("decimal(18,12)"))
+    return (total if window is None else total.over(window)).cast("double")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridshare.functions.classify import exactly_one
-from gridshare.operators.shares import category_share
+from gridshare.operators.shares import category_share, exact_sum
 from gridshare.plans.catalogue import BY_KEY, STORED, STORED_PBP, metric
 from gridshare.plans.shares import (WEIGHT, eligible_rows, family_input, pbp_plays,
                                     share_tables)
@@ -175,7 +175,7 @@ def share_table_checks_of(shares: DataFrame, eligible: DataFrame) -> DataFrame:
     side = F.when(F.col("metric_type") == "Shell Coverages", F.col("opp")).otherwise(F.col("team"))
     groups = shares.groupBy("metric_type", "seas", "week", side.alias("side_team")).agg(
         F.count(F.lit(1)).alias("share_rows"), F.sum("plays").cast("long").alias("plays"),
-        F.sum("rate").alias("rate_sum"))
+        exact_sum("rate").alias("rate_sum"))
     joined = _null_safe(groups, eligible, ["metric_type", "seas", "week", "side_team"], "left")
     ok = (F.abs(F.col("rate_sum") - 1) <= 1e-9) & F.coalesce(F.col("plays") == F.col("snaps"),
                                                              F.lit(False))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridshare.functions.labels import (chart_title, game_result, label_size, percent_label,
                                         result_color, score_text)
 from gridshare.functions.palette import DEFAULT_COLOR, palette_frame
+from gridshare.operators.shares import exact_sum
 from gridshare.plans.catalogue import STORED, metric
 from gridshare.plans.shares import SHARE_COLUMNS, metric_shares, share_tables
 from gridshare.sources.tables import Tables
@@ -115,7 +116,8 @@ def report_rows(shares: DataFrame, lo: int, hi: int) -> DataFrame:
 
 def with_team_report(rows: DataFrame, teams: DataFrame, results: DataFrame) -> DataFrame:
     """Add mean rate, percent label, team attributes and that week's results."""
-    avg = F.avg("rate").over(Window.partitionBy("metric_type", "seas", "team", "category"))
+    category = Window.partitionBy("metric_type", "seas", "team", "category")
+    avg = exact_sum("rate", category) / F.count("rate").over(category)
     base = rows.select(*SHARE_COLUMNS, avg.alias("avg_rate"),
                        percent_label(F.col("rate")).alias("rate2"))
     team_attrs = F.broadcast(teams.select(F.col("team_abbr").alias("_abbr"), *TEAM_COLUMNS))
@@ -167,8 +169,9 @@ def category_rank(m, partition: list[str]) -> Column:
 def ordered_categories(rows: DataFrame, metric_name: str) -> DataFrame:
     """One row per (report, category) with avg_rate, total_rate and both ranks."""
     m = metric(metric_name)
-    per_category = rows.groupBy(*REPORT_KEYS, "category").agg(
-        F.avg("rate").alias("avg_rate"), F.sum("rate").alias("total_rate"))
+    per_category = (rows.groupBy(*REPORT_KEYS, "category")
+                    .agg(exact_sum("rate").alias("total_rate"), F.count("rate").alias("_n"))
+                    .withColumn("avg_rate", F.col("total_rate") / F.col("_n")))
     mean_order = Window.partitionBy(*REPORT_KEYS).orderBy(
         F.col("category").isNull(), F.col("avg_rate"), F.col("category"))
     return per_category.select(*REPORT_KEYS, "category", "avg_rate", "total_rate",
@@ -188,13 +191,13 @@ def chart_series_of(rows: DataFrame, teams: DataFrame, metric_name: str, lo: int
                     hi: int) -> DataFrame:
     """Bar segments: rank, stack bounds, label, label size and opponent colour."""
     m = metric(metric_name)
-    total = F.sum("rate").over(Window.partitionBy(*REPORT_KEYS, "category"))
+    total = exact_sum("rate", Window.partitionBy(*REPORT_KEYS, "category"))
     ranked = rows.withColumn("total_rate", total)
     ranked = ranked.withColumn("category_rank", category_rank(m, REPORT_KEYS))
     stack = (Window.partitionBy(*REPORT_KEYS, "week")
              .orderBy(F.col("category_rank").desc(), F.col("opp").asc_nulls_last())
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    y_max = F.sum("rate").over(stack)
+    y_max = exact_sum("rate", stack)
     stacked = (ranked.withColumn("y_max", y_max)
                .withColumn("y_min", F.col("y_max") - F.col("rate")))
     colors = F.broadcast(teams.select(F.col("team_abbr").alias("_abbr"),

@@ -28,7 +28,9 @@ report_rows AS (
   SELECT * FROM shares WHERE week BETWEEN 1 AND 18 AND team IS NOT NULL
 ),
 per_category AS (
-  SELECT metric_type, seas, team, category, avg(rate) AS avg_rate, sum(rate) AS total_rate
+  SELECT metric_type, seas, team, category,
+         CAST(sum(CAST(rate AS DECIMAL(18,12))) AS DOUBLE) / count(rate) AS avg_rate,
+         CAST(sum(CAST(rate AS DECIMAL(18,12))) AS DOUBLE) AS total_rate
   FROM report_rows GROUP BY metric_type, seas, team, category
 )
 SELECT metric_type, seas, team, category, avg_rate, total_rate,

@@ -29,7 +29,8 @@ WITH report AS (
     SELECT * FROM shares WHERE week BETWEEN 1 AND 18 AND team IS NOT NULL
   ),
   labelled AS (
-    SELECT *, avg(rate) OVER (PARTITION BY seas, team, category) AS avg_rate,
+    SELECT *, CAST(sum(CAST(rate AS DECIMAL(18,12))) OVER (PARTITION BY seas, team, category) AS DOUBLE)
+           / count(rate) OVER (PARTITION BY seas, team, category) AS avg_rate,
            CAST(CAST(round_even(rate * 100, 0) AS BIGINT) AS VARCHAR) || '%' AS rate2
     FROM report_rows
   ),
