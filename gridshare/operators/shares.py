@@ -44,3 +44,10 @@ def exact_sum(column: str, window: WindowSpec | None = None) -> Column:
     stack bounds built on it are the same however the rows are partitioned."""
     total = F.sum(F.col(column).cast("decimal(18,12)"))
     return (total if window is None else total.over(window)).cast("double")
+
+
+def exact_mean(column: Column | str) -> Column:
+    """Mean that does not depend on row order: values are summed as
+    DECIMAL(38,18) (exact for measures below 10^20) and divided as doubles."""
+    value = F.col(column) if isinstance(column, str) else column
+    return F.sum(value.cast("decimal(38,18)")).cast("double") / F.count(value)

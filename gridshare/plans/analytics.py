@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridshare.functions.classify import exactly_one
-from gridshare.operators.shares import category_share, exact_sum
+from gridshare.operators.shares import category_share, exact_mean, exact_sum
 from gridshare.plans.catalogue import BY_KEY, STORED, STORED_PBP, metric
 from gridshare.plans.shares import (WEIGHT, eligible_rows, family_input, pbp_plays,
                                     share_tables)
@@ -300,7 +300,7 @@ def epa_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Mean expected points added per category of each play-by-play metric."""
     rows = _pbp_metric_rows(spark, root, ["epa"])
     return rows.groupBy("metric_type", F.col("seas").alias("season"), "team", "category").agg(
-        F.count(F.lit(1)).alias("plays"), F.avg("epa").alias("mean_epa"))
+        F.count(F.lit(1)).alias("plays"), exact_mean("epa").alias("mean_epa"))
 
 
 def pressure_by_rushers(spark: SparkSession, root: str) -> DataFrame:
@@ -348,7 +348,7 @@ def red_zone_tendencies(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("season", "team").agg(
         F.count(F.lit(1)).alias("plays"),
         F.avg(F.when(F.col("rush") == 1, 1.0).otherwise(0.0)).alias("run_share"),
-        F.avg("epa").alias("mean_epa"))
+        exact_mean("epa").alias("mean_epa"))
 
 
 # ---------------------------------------------------------------- quantiles
@@ -387,6 +387,11 @@ def approx_time_to_pass_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- similarity
 
+def _exact(values):
+    """Order-independent sum of products of shares (each in [0, 1])."""
+    return F.sum(values.cast("decimal(38,18)")).cast("double")
+
+
 def team_similarity_of(tvl: DataFrame) -> DataFrame:
     """Cosine similarity of team profiles (team_share per metric category) per season.
 
@@ -396,7 +401,7 @@ def team_similarity_of(tvl: DataFrame) -> DataFrame:
     """
     entries = tvl.where(F.col("category").isNotNull()).select(
         "seas", "team", "metric_type", "category", F.col("team_share").alias("v"))
-    norms = entries.groupBy("seas", "team").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"))
+    norms = entries.groupBy("seas", "team").agg(F.sqrt(_exact(F.col("v") * F.col("v"))).alias("norm"))
     a = norms.select("seas", F.col("team").alias("team_a"), F.col("norm").alias("norm_a"))
     b = norms.select("seas", F.col("team").alias("team_b"), F.col("norm").alias("norm_b"))
     pairs = a.join(b, "seas").where(F.col("team_a") < F.col("team_b"))
@@ -406,7 +411,7 @@ def team_similarity_of(tvl: DataFrame) -> DataFrame:
                         F.col("v").alias("vb"))
     dots = (ea.join(eb, ["seas", "metric_type", "category"])
             .where(F.col("team_a") < F.col("team_b"))
-            .groupBy("seas", "team_a", "team_b").agg(F.sum(F.col("va") * F.col("vb")).alias("dot")))
+            .groupBy("seas", "team_a", "team_b").agg(_exact(F.col("va") * F.col("vb")).alias("dot")))
     out = pairs.join(dots, ["seas", "team_a", "team_b"], "left")
     denom = F.col("norm_a") * F.col("norm_b")
     similarity = F.when(denom > 0, F.coalesce(F.col("dot"), F.lit(0.0)) / denom)
@@ -441,6 +446,7 @@ def _fit_additive(cells):
     import numpy as np
     import pandas as pd
 
+    cells = cells.sort_values(["off", "def"], kind="stable")
     offs = sorted(cells["off"].unique())
     defs = sorted(cells["def"].unique())
     oi = {t: i for i, t in enumerate(offs)}

@@ -50,5 +50,5 @@ rows AS (
   UNION ALL
   SELECT 'No Huddle' AS metric_type, seas, week, posteam AS team, epa, CASE WHEN no_huddle = 1 THEN 'Yes' WHEN no_huddle = 0 THEN 'No' END AS category FROM pbp_rows WHERE pass_flag + rush = 1
 )
-SELECT metric_type, seas AS season, team, category, CAST(count(*) AS BIGINT) AS plays, avg(epa) AS mean_epa
+SELECT metric_type, seas AS season, team, category, CAST(count(*) AS BIGINT) AS plays, CAST(sum(CAST(epa AS DECIMAL(38,18))) AS DOUBLE) / count(epa) AS mean_epa
 FROM rows GROUP BY metric_type, seas, team, category

@@ -7,6 +7,6 @@ WITH pbp_rows AS (
   WHERE epa IS NOT NULL AND down IS NOT NULL
 )
 SELECT seas AS season, posteam AS team, CAST(count(*) AS BIGINT) AS plays,
-       avg(CASE WHEN rush = 1 THEN 1.0 ELSE 0.0 END) AS run_share, avg(epa) AS mean_epa
+       avg(CASE WHEN rush = 1 THEN 1.0 ELSE 0.0 END) AS run_share, CAST(sum(CAST(epa AS DECIMAL(38,18))) AS DOUBLE) / count(epa) AS mean_epa
 FROM pbp_rows WHERE pass_flag + rush = 1 AND yardline_100 <= 20
 GROUP BY ALL
