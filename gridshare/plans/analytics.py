@@ -14,6 +14,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridshare.executors import ship_by_value
 from gridshare.functions.classify import exactly_one
 from gridshare.operators.shares import category_share, exact_mean, exact_sum
 from gridshare.plans.catalogue import BY_KEY, STORED, STORED_PBP, metric
@@ -22,6 +23,8 @@ from gridshare.plans.shares import (WEIGHT, eligible_rows, family_input, pbp_pla
 from gridshare.session import checkpoint_dir
 from gridshare.sources.tables import Tables
 
+ship_by_value(__name__)
+
 TEAM_TVL = ["metric_type", "seas", "team", "category"]
 
 

@@ -26,8 +26,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from gridshare.executors import ship_by_value
 from gridshare.sources.feed_pages import PAGE_SIZE, PAGED_FEEDS
 
+ship_by_value(__name__)
+
 SCHEMA = ("run_id bigint, feed string, season int, start bigint, count int, status int, "
           "fetched_at timestamp_ntz, body string")
 
