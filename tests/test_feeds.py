@@ -197,3 +197,17 @@ def test_typed_objects_and_document_snapshots(spark, data_dir, scratch):
     assert back.count() == docs.count()
     games = feeds.typed_objects(docs.where(F.col("feed") == "games"), "games")
     assert games.where(F.col("seas").isNull()).count() == 0
+
+
+def test_object_flattening_edge_cases(spark):
+    from pyspark.sql import functions as F
+    from gridshare.sources.feed_pages import object_fields
+    # Made-up feed objects covering the awkward JSON shapes.
+    objects = [
+        {"a": 1, "b": "x ", "c": {"d": 2.25, "e": [1, {"f": 2}]}, "n": None, "t": True},
+        {"s": "{\"looks\": \"like an object\"}", "num": "7.5", "empty": {}, "u": "Zoë"},
+        {"deep": {"l1": {"l2": {"l3": 1.0}}}, "arr": [], "neg": -0.5, "big": 9000000000},
+    ]
+    df = spark.createDataFrame([(json.dumps(o),) for o in objects], "obj string")
+    got = [dict(r[0]) for r in df.select(object_fields(F.col("obj"))).collect()]
+    assert got == [flatten(o) for o in objects]
