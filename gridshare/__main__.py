@@ -45,7 +45,8 @@ def main(argv: list[str] | None = None) -> None:
             "week_annotations": reports.week_annotations(spark, args.root),
         }
         for name, df in jobs.items():
-            df.write.mode("overwrite").parquet(os.path.join(args.out, name))
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .parquet(os.path.join(args.out, name)))
     elif args.command == "ingest":
         from gridshare.plans.feeds import complete_objects, land_objects
         from gridshare.sources.tables import Tables

@@ -40,7 +40,8 @@ def normalize_charts(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_charts(normalized: DataFrame, path: str) -> DataFrame:
     """Write rows with unknown teams to a side table; return the valid rows."""
-    normalized.where(~F.col("valid")).write.mode("overwrite").parquet(path)
+    (normalized.where(~F.col("valid")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").parquet(path))
     return normalized.where(F.col("valid"))
 
 

@@ -173,12 +173,13 @@ def store_share_tables(shares: DataFrame, path: str, seasons: Sequence[int] | No
     them at job commit, so a failed write leaves no partial partition visible.
     """
     if seasons is None:
-        (shares.write.mode("overwrite").partitionBy("seas", "metric_type").parquet(path))
+        (shares.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("seas", "metric_type").parquet(path))
         return
     for season in seasons:
         (shares.where(F.col("seas") == season).drop("seas")
-         .write.mode("overwrite").partitionBy("metric_type")
-         .parquet(os.path.join(path, f"seas={int(season)}")))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("metric_type").parquet(os.path.join(path, f"seas={int(season)}")))
 
 
 def read_share_tables(spark: SparkSession, path: str, metric_type: str | None = None) -> DataFrame:
