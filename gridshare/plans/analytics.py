@@ -257,6 +257,30 @@ def opponent_scouting(spark: SparkSession, root: str) -> DataFrame:
     from gridshare.plans.reports import results_of
     return opponent_scouting_of(_shares(spark, root), results_of(Tables(spark, root).schedule))
 
+def weekly_share_rank_of(shares: DataFrame) -> DataFrame:
+    """Each team's weekly category share ranked among the teams of that week.
+
+    rank = 1 + number of teams with a strictly greater share (ties share a
+    rank); teams counts the teams with rows in that metric and week.
+    """
+    keys = ["metric_type", "seas", "team"]
+    weekly = (shares.where(F.col("team").isNotNull())
+              .groupBy(*keys, "week", "category").agg(F.sum("plays").alias("plays"))
+              .repartition("metric_type", "seas", "week"))
+    team_week = Window.partitionBy(*keys, "week")
+    shared = weekly.withColumn("share", F.col("plays") / F.sum("plays").over(team_week))
+    league_week = Window.partitionBy("metric_type", "seas", "week", "category")
+    ranked = shared.withColumn("rank", F.rank().over(league_week.orderBy(F.col("share").desc())))
+    teams = (shared.select("metric_type", "seas", "week", "team").distinct()
+             .groupBy("metric_type", "seas", "week").agg(F.count(F.lit(1)).alias("teams")))
+    out = ranked.join(teams, ["metric_type", "seas", "week"])
+    return out.select("metric_type", "seas", "week", "category", "team", "share", "rank", "teams")
+
+
+def weekly_share_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's weekly category share and its rank among that week's teams."""
+    return weekly_share_rank_of(_shares(spark, root))
+
 # ------------------------------------------------ regroupings of metric rows
 
 def defense_allowed_shares(spark: SparkSession, root: str) -> DataFrame:

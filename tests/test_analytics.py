@@ -20,6 +20,7 @@ JOBS = [
     (analytics, "red_zone_tendencies"), (analytics, "pressure_by_rushers"),
     (analytics, "share_table_checks"), (analytics, "team_similarity"),
     (analytics, "share_intervals"), (analytics, "opponent_scouting"),
+    (analytics, "weekly_share_rank"),
     (shares, "eligible_play_counts"), (shares, "build_share_tables"),
 ]
 
