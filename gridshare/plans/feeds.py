@@ -13,6 +13,8 @@ snapshots that read back exactly, empty strings and trailing spaces included.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,6 +166,15 @@ def land_charts_feed(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ storage
 
+def snapshot_charts_feed(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the typed charts rows as CSV text, one snapshot per season, below
+    ``<path>/charts``; each season's snapshot is replaced as a whole."""
+    landed = land_charts_feed(spark, root)
+    write_text_snapshot(landed, os.path.join(path, "charts"), ["season"])
+    return landed
+
+
+
 def land_objects(objects: DataFrame, path: str) -> None:
     """Land parsed objects once, replacing only the runs present in ``objects``.
 

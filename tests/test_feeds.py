@@ -211,3 +211,16 @@ def test_object_flattening_edge_cases(spark):
     df = spark.createDataFrame([(json.dumps(o),) for o in objects], "obj string")
     got = [dict(r[0]) for r in df.select(object_fields(F.col("obj"))).collect()]
     assert got == [flatten(o) for o in objects]
+
+
+def test_charts_snapshot_reads_back_unchanged(spark, data_dir, scratch):
+    import tempfile
+    from pyspark.sql import types as T
+    root = os.path.join(data_dir, "odd")
+    path = tempfile.mkdtemp(prefix="charts-snap-", dir=scratch)
+    landed = feeds.snapshot_charts_feed(spark, root, path)
+    fields = [f for f in landed.schema.fields if f.name != "season"]
+    schema = T.StructType(fields + [T.StructField("season", T.IntegerType())])
+    back = feeds.read_text_snapshot(spark, os.path.join(path, "charts"), schema).select(*landed.columns)
+    assert landed.count() > 0
+    assert landed.exceptAll(back).count() == 0 and back.exceptAll(landed).count() == 0
