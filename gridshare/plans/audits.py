@@ -85,23 +85,27 @@ def feed_join_audit(spark: SparkSession, root: str) -> DataFrame:
                       "game_listings", joined.cast("long").alias("joined_rows"))
 
 
-CODE_SOURCES = [("charts", "off"), ("charts", "def"), ("plays", "off"), ("plays", "def"),
-                ("games", "home"), ("games", "away"), ("pbp", "posteam"), ("pbp", "defteam"),
-                ("schedule", "home_team"), ("schedule", "away_team")]
+# Team-code columns audited, per table.
+CODE_SOURCES = {"charts": ("off", "def"), "plays": ("off", "def"), "games": ("home", "away"),
+                "pbp": ("posteam", "defteam"), "schedule": ("home_team", "away_team")}
 
 
 def team_code_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every team code value in the play, feed and schedule tables, its row
-    count, its league code and whether that is a known team."""
+    count, its league code and whether that is a known team.
+
+    Each table is read once: its two code columns are unpivoted into
+    (source, code) rows and counted with map-side combining.
+    """
     t = Tables(spark, root)
     counted = []
-    for table, column in CODE_SOURCES:
-        df = getattr(t, table)
-        counts = df.groupBy(F.col(f"`{column}`").alias("code")).agg(
-            F.count(F.lit(1)).alias("row_count"))
+    for table, columns in CODE_SOURCES.items():
+        codes = F.inline(F.array(*[F.struct(F.lit(f"{table}.{c}").alias("source"),
+                                            F.col(f"`{c}`").alias("code")) for c in columns]))
+        counts = (getattr(t, table).select(codes)
+                  .groupBy("source", "code").agg(F.count(F.lit(1)).alias("row_count")))
         mapped = league_code(F.col("code")) if table == "charts" else F.col("code")
-        counted.append(counts.select(F.lit(f"{table}.{column}").alias("source"), "code",
-                                     "row_count", mapped.alias("mapped")))
+        counted.append(counts.select("source", "code", "row_count", mapped.alias("mapped")))
     codes = reduce(DataFrame.unionByName, counted)
     known = _known_teams(t.teams)
     return (codes.join(known, F.col("mapped") == F.col("_abbr"), "left")
