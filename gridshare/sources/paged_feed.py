@@ -8,7 +8,8 @@ end cost one request each.  Rows have the ``feed_pages`` layout, so the landed
 responses feed straight into the ingestion jobs.
 
 The transport is pluggable: ``"files"`` reads ``<path>/<feed>/<season>/<start>.json``
-(landed or recorded responses); ``"package.module:factory"`` names a factory
+(landed or recorded responses); ``"http"`` requests a URL template;
+``"package.module:factory"`` names a factory
 that receives the reader options and returns ``fetch(feed, season, start,
 count) -> (status, body)``.  Credentials belong inside the transport (for
 example read from the executor's environment), never in the options, so they
@@ -66,10 +67,40 @@ def file_transport(options: dict):
     return fetch
 
 
+def http_transport(options: dict):
+    """HTTP GET per page.  ``url_template`` holds ``{feed} {season} {start}
+    {count}`` placeholders; the credential is read on the executor from the
+    environment variable named by ``auth_env`` and sent in the header named by
+    ``auth_header``, so it never appears in options, plans or logs.
+    """
+    import urllib.error
+    import urllib.request
+
+    template = options["url_template"]
+    header = options.get("auth_header")
+    secret = os.environ.get(options["auth_env"]) if options.get("auth_env") else None
+    timeout = float(options.get("timeout_seconds", 60))
+
+    def fetch(feed: str, season: int | None, start: int, count: int) -> tuple[int, str]:
+        url = template.format(feed=feed, season="" if season is None else season,
+                              start=start, count=count)
+        request = urllib.request.Request(url)
+        if header and secret:
+            request.add_header(header, secret)
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as response:
+                return response.status, response.read().decode("utf-8")
+        except urllib.error.HTTPError as error:
+            return error.code, error.read().decode("utf-8", errors="replace")
+    return fetch
+
+
 def resolve_transport(options: dict):
     name = options.get("transport", "files")
     if name == "files":
         return file_transport(options)
+    if name == "http":
+        return http_transport(options)
     module, _, factory = name.partition(":")
     return getattr(importlib.import_module(module), factory)(options)
 

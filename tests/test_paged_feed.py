@@ -49,3 +49,33 @@ def test_page_bound_leaves_run_stopped(spark, scratch):
     pages = pages.withColumn("fetched_at", pages["fetched_at"])
     assert run_states(pages).collect()[0].state == "stopped"
     assert resume_offsets(pages).collect()[0].next_start == 2000
+
+
+def test_http_transport_builds_requests_and_keeps_the_secret_out_of_options(monkeypatch):
+    import io
+    import urllib.request
+    from gridshare.sources.paged_feed import http_transport
+    seen = []
+
+    class Response(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(request, timeout):
+        seen.append((request.full_url, request.get_header("X-api-key"), timeout))
+        return Response(b"[]")
+
+    # Made-up endpoint and credential for the test.
+    monkeypatch.setenv("FEED_TEST_KEY", "not-a-real-key")
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    options = {"url_template": "https://feeds.example/{feed}?season={season}&start={start}&count={count}",
+               "auth_header": "X-Api-Key", "auth_env": "FEED_TEST_KEY"}
+    fetch = http_transport(options)
+    assert fetch("charts", 2023, 1000, 1000) == (200, "[]")
+    assert seen == [("https://feeds.example/charts?season=2023&start=1000&count=1000", "not-a-real-key", 60.0)]
+    assert "not-a-real-key" not in repr(options)
