@@ -139,14 +139,17 @@ def team_report(spark: SparkSession, root: str, metric_name: str = DEFAULT_METRI
 
 
 def default_report(spark: SparkSession, root: str, team: str = DEFAULT_TEAM,
-                   metric_name: str = DEFAULT_METRIC) -> DataFrame:
+                   metric_name: str = DEFAULT_METRIC, season: int | None = None) -> DataFrame:
     """The default question: the hot team's weekly air-yards mix, weeks 1-18,
-    of the current season found in the schedule."""
+    of the current season found in the schedule (or of ``season`` if given)."""
     t = Tables(spark, root)
-    current = current_period_of(t.schedule).select(F.col("season").alias("_current"))
     rows = (report_rows(metric_shares(t, metric(metric_name)), *DEFAULT_WEEKS)
-            .where(F.col("team") == team)
-            .join(current, F.col("seas") == F.col("_current"), "left_semi"))
+            .where(F.col("team") == team))
+    if season is None:
+        current = current_period_of(t.schedule).select(F.col("season").alias("_current"))
+        rows = rows.join(current, F.col("seas") == F.col("_current"), "left_semi")
+    else:
+        rows = rows.where(F.col("seas") == season)
     report = with_team_report(rows, t.teams, results_of(t.schedule))
     return report.select(*SHARE_COLUMNS, "avg_rate", "rate2", "team_name", "game_id", "result",
                          "score_text")

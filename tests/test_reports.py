@@ -59,3 +59,11 @@ def test_category_colors_attach_palette_and_grey(spark, data_dir):
     # Trailing spaces count: '6 ' (men in box) and '6' (pass rushers) differ.
     pairs = {r.category: r.color for r in colored.where("category IN ('6', '6 ')").select("category", "color").distinct().collect()}
     assert pairs.get("6") == "#FFAA0EFF" and pairs.get("6 ") == "#FFBF50FF"
+
+
+def test_default_report_season_override(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    pinned = reports.default_report(spark, root, season=2024)
+    assert pinned.count() > 0
+    assert {r.seas for r in pinned.select("seas").distinct().collect()} == {2024}
+    assert {r.team for r in pinned.select("team").distinct().collect()} == {"NYG"}
