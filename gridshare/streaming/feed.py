@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshare.plans.feeds import OBJECT_COLUMNS, complete_objects
-from gridshare.sources.feed_pages import run_states
+from gridshare.sources.feed_pages import run_states, with_validity
 from gridshare.sources.tables import FEED_PAGES_SCHEMA
 from gridshare.streaming.sources import state_path, stream_table, table_exists
 
@@ -22,14 +22,15 @@ def run_feed_stream(spark: SparkSession, source: str, landed: str, status: str,
     """Land responses per run and emit the objects of runs that became complete.
 
     The landed responses are the per-run state kept until a run's empty page
-    arrives; they are written per (run, batch), so a replayed batch replaces
-    its own files.  After each batch the touched runs are re-evaluated from all
+    arrives; each is parsed once on landing (validity and object count stored
+    with it) and written per (run, batch), so a replayed batch replaces its own
+    files.  Objects are parsed out only when their run is complete.  After each batch the touched runs are re-evaluated from all
     their landed responses: the run status table holds each run's current
     state (malformed and failed runs are quarantined there), and complete runs
     replace their partition of the output, so output is exactly once.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = with_validity(batch).persist()
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch_id")
          .parquet(landed))
