@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gridshare.functions.teams import league_code
 from gridshare.operators.joins import key_multiplicity
 from gridshare.operators.shares import category_share
-from gridshare.plans.catalogue import BY_KEY, FEED, METRICS, PBP, STORED, Metric, metric
+from gridshare.plans.catalogue import FEED, METRICS, PBP, STORED, Metric, metric
 from gridshare.sources.tables import Tables
 
 SHARE_COLUMNS = ["seas", "team", "opp", "week", "category", "plays", "rate", "metric_type"]

@@ -1,10 +1,8 @@
 """Hand-computed cases: bin edges, NULL categories, defaults and denominators,
 on small made-up rows built here."""
 
-import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridshare.plans.catalogue import BY_KEY
 from gridshare.plans.shares import family_shares, feed_plays, pbp_plays

@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 
 from gridshare.plans import feeds
-from gridshare.sources.tables import CHARTS_SCHEMA
 
 PAGED = {"charts", "plays", "participation"}
 

@@ -4,7 +4,6 @@ must end equal to the batch jobs; a restart must not double-count."""
 import os
 import tempfile
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
