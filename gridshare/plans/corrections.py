@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridshare.session import job_dir
+from gridshare.session import checkpoint_dir
 from gridshare.sources.tables import PBP_SCHEMA, Tables, conform
 
 PLAY_KEY = ["game_id", "play_id"]
@@ -38,22 +38,23 @@ def merge_into(spark: SparkSession, target_path: str, incoming: DataFrame,
                exists: bool = True) -> DataFrame:
     """Merge ``incoming`` play rows into the current table at ``target_path``.
 
-    The target is Parquet partitioned by season.  Only seasons touched by the
-    batch are read and rewritten (dynamic partition overwrite); the merged
-    seasons are checkpointed to the shared checkpoint folder first, so the
-    rewrite never reads the files it replaces and survives lost executors.
-    Returns the merged rows of the touched seasons.
+    The target is Parquet partitioned by season, then week (a play's season and
+    week are those of its game, so a play never changes partition).  Only the
+    weeks touched by the batch are read and rewritten (dynamic partition
+    overwrite); the merged weeks are checkpointed to the shared checkpoint
+    folder first, so the rewrite never reads the files it replaces and
+    survives lost executors.  Returns the merged rows of the touched weeks.
     """
     incoming = conform(incoming, PBP_SCHEMA)
     if exists:
-        touched = incoming.select("season").distinct()
+        touched = incoming.select("season", "week").distinct()
         current = (spark.read.schema(PBP_SCHEMA).parquet(target_path)
-                   .join(F.broadcast(touched), "season", "left_semi"))
+                   .join(F.broadcast(touched), ["season", "week"], "left_semi"))
         combined = current.unionByName(incoming)
     else:
         combined = incoming
-    job_dir(spark)
+    checkpoint_dir(spark)
     merged = latest_versions(combined).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season").parquet(target_path))
+     .partitionBy("season", "week").parquet(target_path))
     return merged
