@@ -46,6 +46,7 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) ->
 # ---------------------------------------------------- league and team views
 
 def league_average_shares_of(shares: DataFrame) -> DataFrame:
+    """League plays and share per (metric, season, week, category), NULL team included."""
     week = Window.partitionBy("metric_type", "seas", "week")
     per_category = shares.groupBy("metric_type", "seas", "week", "category").agg(
         F.sum("plays").alias("league_plays"))
@@ -85,6 +86,10 @@ def team_vs_league(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_trend_of(tvl: DataFrame) -> DataFrame:
+    """Each team-vs-league row with the same team and category's share one season earlier.
+
+    A range frame of exactly one season back replaces a self-join.
+    """
     previous = (Window.partitionBy("metric_type", "team", "category").orderBy("seas")
                 .rangeBetween(-1, -1))
     out = tvl.withColumn("prev_share", F.max("team_share").over(previous))
@@ -98,6 +103,7 @@ def season_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_leaders_of(tvl: DataFrame, k: int = 5) -> DataFrame:
+    """Teams ranked by season share within each metric category (rank keeps ties)."""
     ranking = Window.partitionBy("metric_type", "seas", "category").orderBy(F.col("team_share").desc())
     return (tvl.where(F.col("category").isNotNull())
             .withColumn("rank", F.rank().over(ranking))
