@@ -4,6 +4,7 @@ Commands
   build   ROOT OUT [--seasons 2023 2024]   compute, check and store the share tables
   report  ROOT OUT [--metric M --weeks LO HI]  write the chart-ready report tables
   ingest  ROOT OUT                         land the objects of complete feed runs
+  analytics STORE OUT                      league analytics from the stored share tables
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ def main(argv: list[str] | None = None) -> None:
     ingest = sub.add_parser("ingest")
     ingest.add_argument("root")
     ingest.add_argument("out")
+    analytics = sub.add_parser("analytics")
+    analytics.add_argument("store")
+    analytics.add_argument("out")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -47,6 +51,24 @@ def main(argv: list[str] | None = None) -> None:
         for name, df in jobs.items():
             (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
              .parquet(os.path.join(args.out, name)))
+    elif args.command == "analytics":
+        from gridshare.plans import analytics as jobs
+        from gridshare.plans.shares import read_share_tables
+        stored = read_share_tables(spark, args.store)
+        tvl = jobs.team_vs_league_of(stored)
+        derived = {
+            "league_average_shares": jobs.league_average_shares_of(stored),
+            "team_vs_league": tvl,
+            "season_trend": jobs.season_trend_of(tvl),
+            "category_leaders": jobs.category_leaders_of(tvl),
+            "share_intervals": jobs.share_intervals_of(tvl),
+            "rolling_shares": jobs.rolling_shares_of(stored),
+            "week_over_week_change": jobs.week_over_week_change_of(stored),
+            "weekly_share_rank": jobs.weekly_share_rank_of(stored),
+        }
+        for name, df in derived.items():
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .parquet(os.path.join(args.out, name)))
     elif args.command == "ingest":
         from gridshare.plans.feeds import complete_objects, land_objects
         from gridshare.sources.tables import Tables
