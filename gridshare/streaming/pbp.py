@@ -40,8 +40,8 @@ def run_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint:
 def stream_pbp_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Apply play-by-play corrections continuously to the one-row-per-play table."""
     source = os.path.join(root, "pbp.parquet")
-    target = state_path(spark, "pbp_upsert", source, "current")
-    run_upsert_stream(spark, source, target, state_path(spark, "pbp_upsert", source, "checkpoint"))
+    target = state_path(spark, "pbp_current", source, "table")
+    run_upsert_stream(spark, source, target, state_path(spark, "pbp_current", source, "checkpoint"))
     return (spark.read.schema(PBP_SCHEMA).parquet(target)
             .select("game_id", "play_id", "season", "week", "posteam", "epa", "yards_gained",
                     "updated_at"))
@@ -100,6 +100,6 @@ def stream_pbp_shares(spark: SparkSession, root: str) -> DataFrame:
     """Keep the play-by-play share tables current as play rows and corrections stream in."""
     source = os.path.join(root, "pbp.parquet")
     def path(part: str) -> str:
-        return state_path(spark, "pbp_shares", source, part)
+        return state_path(spark, "pbp_week_shares", source, part)
     run_share_stream(spark, source, path("counts"), path("shares"), path("checkpoint"))
     return read_stream_shares(spark, path("shares"))
