@@ -223,3 +223,48 @@ def test_charts_snapshot_reads_back_unchanged(spark, data_dir, scratch):
     back = feeds.read_text_snapshot(spark, os.path.join(path, "charts"), schema).select(*landed.columns)
     assert landed.count() > 0
     assert landed.exceptAll(back).count() == 0 and back.exceptAll(landed).count() == 0
+
+
+def _number(value):
+    if value is None:
+        return None
+    try:
+        x = float(str(value).strip())
+    except ValueError:
+        return None
+    return None if math.isnan(x) else x
+
+
+def _integer(value):
+    x = _number(value)
+    return int(x) if x is not None and x == int(x) else None
+
+
+def test_land_charts_matches_brute_force_typing(spark, root):
+    pages = pd.read_parquet(os.path.join(root, "feed_pages.parquet"))
+    pages = pages[pages.feed == "charts"]
+    runs = brute_runs(pages)
+    last_ok = pages[pages.status == 200].groupby("run_id").fetched_at.max()
+    chosen = {}
+    for run_id, r in runs.items():
+        if r["state"] == "complete":
+            best = chosen.get(r["season"])
+            if best is None or (last_ok[run_id], run_id) > (last_ok[best], best):
+                chosen[r["season"]] = run_id
+    ints = ["gid", "pid", "pap", "qbp", "pru", "box", "meta_rev"]
+    doubles = ["ttp", "ttpr"]
+    texts = ["off", "def", "type", "concept", "shell", "rte", "qb_pos", "meta_charter"]
+    expected = {}
+    for season, run_id in chosen.items():
+        for start, items in runs[run_id]["accepted"].items():
+            for pos, obj in enumerate(items):
+                f = flatten(obj)
+                expected[(run_id, start, pos)] = (
+                    tuple(_integer(f.get(c)) for c in ints) + tuple(_number(f.get(c)) for c in doubles)
+                    + tuple(f.get(c) for c in texts))
+    got = {}
+    for r in feeds.land_charts_feed(spark, root).collect():
+        got[(r.run_id, r.start, r.position)] = (
+            tuple(getattr(r, c) for c in ints) + tuple(getattr(r, c) for c in doubles)
+            + tuple(getattr(r, c) for c in texts))
+    assert got == expected
