@@ -67,3 +67,27 @@ def test_default_report_season_override(spark, data_dir):
     assert pinned.count() > 0
     assert {r.seas for r in pinned.select("seas").distinct().collect()} == {2024}
     assert {r.team for r in pinned.select("team").distinct().collect()} == {"NYG"}
+
+
+def test_nominal_metric_order_by_total_rate(spark, data_dir):
+    from tests.support import SQL_DIR, duckdb_query
+    root = os.path.join(data_dir, "sf0.01")
+    metric_sql = "\n".join(line for line in (SQL_DIR / "metric_run_concepts.sql").read_text().splitlines()
+                           if not line.startswith("--"))
+    expected = duckdb_query(root, f"""
+        WITH shares AS ({metric_sql}),
+        per AS (
+          SELECT metric_type, seas, team, category,
+                 CAST(sum(CAST(rate AS DECIMAL(18,12))) AS DOUBLE) / count(rate) AS avg_rate,
+                 CAST(sum(CAST(rate AS DECIMAL(18,12))) AS DOUBLE) AS total_rate
+          FROM shares WHERE week BETWEEN 2 AND 9 AND team IS NOT NULL
+          GROUP BY metric_type, seas, team, category
+        )
+        SELECT metric_type, seas, team, category, avg_rate, total_rate,
+               CAST(dense_rank() OVER (PARTITION BY metric_type, seas, team
+                    ORDER BY category IS NULL, total_rate DESC, category) AS INTEGER) AS category_rank,
+               CAST(dense_rank() OVER (PARTITION BY metric_type, seas, team
+                    ORDER BY category IS NULL, avg_rate, category) AS INTEGER) AS mean_rank
+        FROM per""")
+    actual = reports.category_order(spark, root, "Run Concepts", 2, 9).toPandas()
+    assert_same_rows(actual, expected)
