@@ -95,6 +95,19 @@ def save_pass_model(model: PipelineModel, path: str, training_seasons: list[int]
         .text(os.path.join(path, "training"))
 
 
+def load_pass_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[int]]:
+    """A stored pass model and the seasons it was trained on."""
+    model = PipelineModel.load(os.path.join(path, "pipeline"))
+    meta = spark.read.text(os.path.join(path, "training")).first()[0]
+    return model, json.loads(meta)["training_seasons"]
+
+
+def score_plays(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Score every modelling play of the tables at ``root`` with a stored model."""
+    model, _ = load_pass_model(spark, path)
+    return score(model, modelling_plays(Tables(spark, root).pbp))
+
+
 def pass_tendency_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Learn pass probability from the situation; score the latest season's plays.
 

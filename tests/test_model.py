@@ -34,3 +34,17 @@ def test_model_beats_down_baseline(spark, data_dir, scratch):
     assert ((scored.p_pass >= 0) & (scored.p_pass <= 1)).all()
     assert logloss(merged.p_pass.to_numpy()) <= logloss(merged.down.map(train).to_numpy()) - 0.01
     assert os.path.exists(os.path.join(path, "pipeline")) and os.path.exists(os.path.join(path, "training"))
+
+
+def test_stored_model_scores_the_same(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    path = os.path.join(scratch, "pass-model-reload")
+    scored = model.pass_tendency_model(spark, root, model_path=path)
+    loaded, seasons = model.load_pass_model(spark, path)
+    latest = scored.join(model.modelling_plays(spark.read.parquet(os.path.join(root, "pbp.parquet")))
+                         .select("game_id", "play_id", "season"), ["game_id", "play_id"])
+    assert seasons and max(seasons) < latest.agg({"season": "max"}).first()[0]
+    again = model.score(loaded, model.modelling_plays(spark.read.parquet(os.path.join(root, "pbp.parquet"))))
+    joined = scored.join(again.withColumnRenamed("p_pass", "p2"), ["game_id", "play_id"])
+    assert joined.count() == scored.count()
+    assert joined.where("abs(p_pass - p2) > 1e-12").count() == 0
