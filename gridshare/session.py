@@ -3,7 +3,6 @@ checkpoint folder that jobs use to cut lineage."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -32,25 +31,25 @@ def build_session(master: str | None = None, app_name: str = "gridshare",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder, as ``spark.checkpoint.dir`` names it.
 
-    Jobs that cut lineage or keep streaming state write below this folder.
-    Only a local-mode session without the setting (a single machine, as in
-    tests) gets a fresh folder of its own; on a cluster the setting is
-    required, because a machine-local folder would not survive the loss of an
-    executor.
+    Jobs that cut lineage or keep streaming state write below this folder, so
+    the same setting leads a later application to the same state.  Only a
+    local-mode session without the setting (a single machine, as in tests)
+    gets a fresh folder of its own; on a cluster the setting is required,
+    because a machine-local folder would not survive the loss of an executor.
     """
-    configured = spark.sparkContext.getCheckpointDir() or \
-        spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
         configured = tempfile.mkdtemp(prefix="gridshare-checkpoints-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
     return configured
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's state below the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), *parts)
+    return "/".join([checkpoint_dir(spark).rstrip("/"), *parts])
