@@ -28,9 +28,11 @@ BYTES, WORDS = "bytes", "words"
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """doc_id, text and ``text_key``, the fingerprint that tells equal ids apart."""
+    """doc_id, text and ``text_key``, the fingerprint that tells equal ids apart;
+    all columns but the text are kept in the struct ``row``."""
     text = F.col("text").cast("string")
-    return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("row")
+    return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"), others)
 
 
 def units_of(column: pa.Array, unit: str) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +56,7 @@ def window_runs(docs: DataFrame, unit: str, window: int, prefix: int) -> DataFra
 
     schema = T.StructType([docs.schema[name] for name in ID]
                           + [T.StructField(name, T.LongType()) for name in RUN])
-    return docs.mapInArrow(runs, schema)
+    return docs.select(*ID, "text").mapInArrow(runs, schema)
 
 
 def same_row(left: DataFrame, right: DataFrame):
@@ -68,6 +70,19 @@ def with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
     return docs.join(by_doc, same_row(docs, by_doc), how).select(docs["*"], by_doc["places"])
 
 
+def whole_copies(hits: DataFrame, length: int) -> DataFrame:
+    """The spans of runs whose whole region occurs more than once."""
+    return hits.where("copies > 1").select(*ID, F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
+
+
+def one_of_each_region(hits: DataFrame) -> DataFrame:
+    """One place of every region that shares its key with other regions; it is
+    ``lone`` if the region has no copy, so that its windows are undecided."""
+    place = F.struct(*ID, "first", "last", "regions", (F.col("copies") == 1).alias("lone"))
+    return (hits.where("regions > 1").groupBy("key", "region").agg(F.min(place).alias("place"))
+            .select("key", "place.*"))
+
+
 def merged_spans(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of spans as maximal, ascending, disjoint spans."""
     order = np.argsort(start, kind="stable")
@@ -80,9 +95,9 @@ def merged_spans(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.nd
 def without_spans(docs: DataFrame, spans: DataFrame, unit: str) -> DataFrame:
     """Cut ``spans`` (doc_id, text_key, start, stop, in units) out of the documents.
 
-    Returns per document: doc_id, ``total`` units, ``removed`` units, the
-    maximal removed ``spans``, and ``kept``, the remaining UTF-8 bytes (of
-    words: joined by one blank).
+    Returns per document: its other columns as ``row``, ``total`` units,
+    ``removed`` units, the maximal removed ``spans``, and ``kept``, the
+    remaining UTF-8 bytes (of words: joined by one blank).
     """
     def cut(batches):
         for batch in batches:
@@ -114,12 +129,12 @@ def without_spans(docs: DataFrame, spans: DataFrame, unit: str) -> DataFrame:
             low, high = (np.concatenate([s[k] for s in spans] or [np.zeros(0, np.int64)]) for k in (0, 1))
             pairs = pa.StructArray.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], ["start", "stop"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
+                [batch.column("row"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pairs), pa.array(kept, pa.binary())],
-                names=["doc_id", "total", "removed", "spans", "kept"])
+                names=["row", "total", "removed", "spans", "kept"])
 
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("total", T.LongType()),
+    schema = T.StructType([docs.schema["row"], T.StructField("total", T.LongType()),
                            T.StructField("removed", T.LongType()), T.StructField("spans", T.ArrayType(span)),
                            T.StructField("kept", T.BinaryType())])
     return with_places(docs, spans.select(*ID, "start", "stop"), "left").mapInArrow(cut, schema)

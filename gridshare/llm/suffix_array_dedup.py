@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridshare.executors import ship_by_value
-from gridshare.llm.repeats import BYTES, ID, identified, window_runs, with_places, without_spans
+from gridshare.llm.repeats import (BYTES, ID, identified, one_of_each_region, whole_copies, window_runs,
+                                   with_places, without_spans)
 from gridshare.llm.scratch import Scratch
 from gridshare.llm.text import BYTE_VALUES, prefix_sums, span_hash
 
@@ -166,7 +167,7 @@ def partial_matches(docs: DataFrame, places: DataFrame, length: int, group_limit
     who = [docs.schema[name] for name in ID]
     number = [T.StructField(name, T.LongType()) for name in ("first", "key", "regions", "start", "stop", "mark")]
     lone = T.StructField("lone", T.BooleanType())
-    texts = with_places(docs, places.select(*ID, "first", "last", "key", "regions", "lone"), "inner").mapInArrow(
+    texts = with_places(docs.select(*ID, "text"), places.select(*ID, "first", "last", "key", "regions", "lone"), "inner").mapInArrow(
         bodies, T.StructType([*who, *number[:3], lone, T.StructField("body", T.BinaryType())]))
     few = (texts.where(F.col("regions") <= group_limit).repartition("key").sortWithinPartitions("key")
            .mapInArrow(compare, T.StructType([*who, *number[3:5]])))
@@ -183,9 +184,9 @@ def remove_repeated_bytes(spark: SparkSession, documents: DataFrame, length: int
     Texts count as UTF-8 bytes, whole; a NULL text is empty.  Matches never
     cross documents, may lie in the same one and may overlap, and are judged on
     the input.  All copies go, the first included.  Returns per row of
-    ``documents`` (equal rows included, which are copies of each other):
-    doc_id, ``total`` and ``removed`` bytes, the maximal removed ``spans`` and
-    the ``kept`` bytes.  Other columns are ignored.
+    ``documents`` (equal rows included, which are copies of each other): its
+    other columns in the struct ``row``, ``total`` and ``removed`` bytes, the
+    maximal removed ``spans`` and the ``kept`` bytes.
     """
     if length < 2 * PREFIX:
         raise ValueError(f"length must be at least {2 * PREFIX}")
@@ -198,13 +199,11 @@ def remove_repeated_bytes(spark: SparkSession, documents: DataFrame, length: int
     for number in range(1, batches):
         matches = matches.unionByName(family.add(runs.where(F.col("batch") == number)))
     # A later scan sees at least as many copies and regions as an earlier one.
-    matches = matches.groupBy("key", "region").agg(F.max("copies").alias("copies"), F.max("regions").alias("regions"))
+    matches = scratch.put(matches.groupBy("key", "region")
+                          .agg(F.max("copies").alias("copies"), F.max("regions").alias("regions")))
     hits = scratch.put(runs.drop("batch").join(matches, ["key", "region"]))
-    copies = hits.where("copies > 1").select(*ID, F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
-    place = F.struct(*ID, "first", "last", "regions", (F.col("copies") == 1).alias("lone"))
-    places = (hits.where("regions > 1").groupBy("key", "region").agg(F.min(place).alias("place"))
-              .select("key", "place.*"))
-    spans = scratch.put(copies.unionByName(partial_matches(docs, places, length, group_limit)))
+    matched = partial_matches(docs, one_of_each_region(hits), length, group_limit)
+    spans = scratch.put(whole_copies(hits, length).unionByName(matched))
     return without_spans(docs, spans, BYTES)
 
 

@@ -66,10 +66,11 @@ def span_hash(sums: np.ndarray, start, stop) -> np.ndarray:
     return mixed((sums[stop] - sums[start]) * down[start])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word (run of non-space bytes) in the buffer,
-    and the index of each document's first word (one more entry at the end)."""
-    space = SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word (run of bytes outside ``breaks``) in the
+    buffer, and the index of each document's first word (one more entry at the end)."""
+    space = breaks[data]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
     before[1:], after[:-1] = space[:-1], space[1:]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
