@@ -33,31 +33,47 @@ class RepeatingTokenizer:
     """Token ids of many texts, encoding each distinct stretch of text once.
 
     A byte-level BPE with the usual split pattern always starts a new token at
-    a blank that a printing character follows, so texts are cut there and the
-    stretches encoded on their own.
+    a blank that a printing character follows, on both sides of such a line
+    feed, and at punctuation after a letter or digit.  Texts are cut there, outside of the
+    tokenizer's added tokens, and the stretches encoded on their own.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
+        self.added = [str(token.content).encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self.bytes_of[number] = len(token)  # one character stands for one byte
-        starts = np.zeros(256, bool)
-        starts[0x21:0x7F] = starts[0xC3:0xE0] = True  # the first bytes of characters that are surely no space
-        self.printing = starts
+        every = np.arange(256)
+        # Non-ASCII: the first bytes of characters that are surely no space.
+        self.printing = (every > 0x20) & (every < 0x7F) | (every >= 0xC3) & (every < 0xE0)
+        self.word = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+        self.mark = (every > 0x20) & (every < 0x7F) & ~self.word
         self.forget()
 
+    def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where stretches of text begin."""
+        cut = np.zeros(len(data) + 1, bool)
+        left, right = data[:-1], data[1:]
+        cut[1:-1] = (left == 0x0A) & self.printing[right] | self.word[left] & self.mark[right]
+        cut[:-2] |= ((left == 0x20) | (left == 0x0A)) & self.printing[right]
+        raw = data.tobytes()
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                cut[at + 1:at + len(token)] = False
+                at = raw.find(token, at + 1)
+        cut[offsets] = True
+        return np.flatnonzero(cut[:-1])
+
     def forget(self) -> None:
         self.known, self.edges, self.ids = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64), np.zeros(0, np.int32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents in the buffer, and each document's first id."""
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == 0x20) & self.printing[data[1:]] if len(data) else False
-        cut[offsets] = True
-        starts = np.flatnonzero(cut[:-1])
+        starts = self.cuts(data, offsets) if len(data) else offsets[:0]
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         stops = np.r_[starts[1:], len(data)]
@@ -78,20 +94,27 @@ class RepeatingTokenizer:
         return ids, np.r_[0, ends][np.searchsorted(starts, offsets)]
 
     def learn(self, data: np.ndarray, marks: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> None:
-        """Encode new stretches: those after a blank together, others one by one."""
-        joined = data[starts] == 0x20
-        order = np.r_[np.flatnonzero(joined), np.flatnonzero(~joined)]
-        raw, texts = data.tobytes(), []
-        together = [raw[a:b] for a, b in zip(starts[joined].tolist(), stops[joined].tolist())]
-        texts += [b"".join(together[i:i + 2000]).decode() for i in range(0, len(together), 2000)]
-        texts += [raw[a:b].decode() for a, b in zip(starts[~joined].tolist(), stops[~joined].tolist())]
+        """Encode new stretches, many at once where their tokens stay apart."""
+        raw = data.tobytes()
+        first, last = data[starts], data[stops - 1]
+        after_blank = (first == 0x20) & self.printing[data[np.minimum(starts + 1, len(data) - 1)]] & (stops - starts > 1)
+        in_line = ~after_blank & (self.word | self.mark)[first] & (self.word | self.mark)[last]
+        texts, order, lead = [], [], []
+        for chosen, between, size in ((after_blank, b"", 2000), (in_line, b"\n", 2000), (~after_blank & ~in_line, b"", 1)):
+            rows = np.flatnonzero(chosen)
+            parts = [between + raw[a:b] for a, b in zip(starts[rows].tolist(), stops[rows].tolist())]
+            texts += [b"".join(parts[i:i + size]).decode() for i in range(0, len(parts), size)]
+            order.append(rows)
+            lead.append(np.full(len(rows), len(between)))
+        order, lead = np.concatenate(order), np.concatenate(lead)
         ids = [np.zeros(0, np.int32)]
         for i in range(0, len(texts), 64):
             ids += [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts[i:i + 64], add_special_tokens=False)]
         ids = np.concatenate(ids)
         reach = np.r_[0, np.cumsum(self.bytes_of[ids])]
-        ends = np.searchsorted(reach, np.cumsum((stops - starts)[order]))
-        edges = np.stack([np.r_[0, ends[:-1]], ends], axis=1) + len(self.ids)
+        sizes = (stops - starts)[order]
+        ends = np.cumsum(sizes + lead)
+        edges = np.stack([np.searchsorted(reach, ends - sizes), np.searchsorted(reach, ends)], axis=1) + len(self.ids)
         known = np.r_[self.known, marks[order]]
         sort = np.argsort(known)
         self.known, self.edges, self.ids = known[sort], np.r_[self.edges, edges][sort], np.r_[self.ids, ids]
