@@ -11,7 +11,7 @@ among the pieces of its length.
 
 from __future__ import annotations
 
-import json
+import os
 import zlib
 from bisect import bisect_left, insort
 
@@ -26,7 +26,7 @@ from gridshare.llm.scratch import Scratch
 from gridshare.llm.text import BLOCK, BYTE_VALUES, buffer_of, prefix_sums, span_hash
 
 #: Distinct stretches of text whose tokens a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class RepeatingTokenizer:
@@ -40,6 +40,7 @@ class RepeatingTokenizer:
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [str(token.content).encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
@@ -53,12 +54,17 @@ class RepeatingTokenizer:
         self.mark = (every > 0x20) & (every < 0x7F) & ~self.word
         self.forget()
 
+    def __reduce__(self):
+        return type(self), (self.definition,)
+
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where stretches of text begin."""
         cut = np.zeros(len(data) + 1, bool)
         left, right = data[:-1], data[1:]
-        cut[1:-1] = (left == 0x0A) & self.printing[right] | self.word[left] & self.mark[right]
-        cut[:-2] |= ((left == 0x20) | (left == 0x0A)) & self.printing[right]
+        follows = self.printing[right]
+        follows[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False  # another document
+        cut[1:-1] = (left == 0x0A) & follows | self.word[left] & self.mark[right]
+        cut[:-2] |= ((left == 0x20) | (left == 0x0A)) & follows
         raw = data.tobytes()
         for token in self.added:
             at = raw.find(token)
@@ -108,8 +114,8 @@ class RepeatingTokenizer:
             lead.append(np.full(len(rows), len(between)))
         order, lead = np.concatenate(order), np.concatenate(lead)
         ids = [np.zeros(0, np.int32)]
-        for i in range(0, len(texts), 64):
-            ids += [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts[i:i + 64], add_special_tokens=False)]
+        for i in range(0, len(texts), 16):
+            ids += [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts[i:i + 16], add_special_tokens=False)]
         ids = np.concatenate(ids)
         reach = np.r_[0, np.cumsum(self.bytes_of[ids])]
         sizes = (stops - starts)[order]
@@ -124,10 +130,12 @@ def token_pieces(spark: SparkSession, documents: DataFrame, tokenizer: str, capa
                  with_ids: bool) -> DataFrame:
     """Tokenise documents and cut the longer ones into pieces of ``capacity``."""
     with open(tokenizer, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(json.dumps(json.load(file)))
+        # A broadcast value lives as long as its worker, and so does what it remembers.
+        sent = spark.sparkContext.broadcast(RepeatingTokenizer(file.read()))
 
     def pieces(batches):
-        encoder = RepeatingTokenizer(definition.value)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks share out the cores
+        encoder = sent.value
         for batch in batches:
             data, offsets = buffer_of(batch.column("text"))
             low = 0

@@ -13,7 +13,7 @@ import pyarrow as pa
 from gridshare.executors import ship_by_value
 
 #: Bytes handled at once; temporary arrays take eight times as much each.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, return.
 SPACE = np.zeros(256, bool)
