@@ -40,7 +40,6 @@ class RepeatingTokenizer:
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
-        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [str(token.content).encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
@@ -54,9 +53,6 @@ class RepeatingTokenizer:
         self.mark = (every > 0x20) & (every < 0x7F) & ~self.word
         self.forget()
 
-    def __reduce__(self):
-        return type(self), (self.definition,)
-
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where stretches of text begin."""
         cut = np.zeros(len(data) + 1, bool)
@@ -70,6 +66,8 @@ class RepeatingTokenizer:
             at = raw.find(token)
             while at >= 0:
                 cut[at + 1:at + len(token)] = False
+                cut[max(at, 1) - 1] &= data[max(at, 1) - 1] not in (0x20, 0x0A)  # space before it stays whole
+                cut[at] = True
                 at = raw.find(token, at + 1)
         cut[offsets] = True
         return np.flatnonzero(cut[:-1])
@@ -130,12 +128,14 @@ def token_pieces(spark: SparkSession, documents: DataFrame, tokenizer: str, capa
                  with_ids: bool) -> DataFrame:
     """Tokenise documents and cut the longer ones into pieces of ``capacity``."""
     with open(tokenizer, encoding="utf-8") as file:
-        # A broadcast value lives as long as its worker, and so does what it remembers.
-        sent = spark.sparkContext.broadcast(RepeatingTokenizer(file.read()))
+        sent = spark.sparkContext.broadcast({"definition": file.read()})
 
     def pieces(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks share out the cores
-        encoder = sent.value
+        held = sent.value  # lives as long as the worker, and so does what the tokenizer remembers
+        if "encoder" not in held:
+            held["encoder"] = RepeatingTokenizer(held["definition"])
+        encoder = held["encoder"]
         for batch in batches:
             data, offsets = buffer_of(batch.column("text"))
             low = 0
