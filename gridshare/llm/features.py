@@ -63,12 +63,17 @@ def is_part(column: str, parts: int, part: int):
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def sampled(labelled: DataFrame, label: str, rows: int) -> DataFrame:
-    """Up to ``rows`` rows of every label, picked by a hash of doc_id."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+def sampled(labelled: DataFrame, label: str, rows: int, parts: int = 8) -> DataFrame:
+    """Up to ``rows`` rows of every label, picked by a hash of doc_id.
+
+    Each label is split into parts that give equally many rows; these are few
+    enough for Spark to pick them in each task before the shuffle.
+    """
+    mark = F.xxhash64("doc_id")
+    order = Window.partitionBy(label, F.pmod(mark, F.lit(parts))).orderBy(mark, "doc_id")
     return (labelled.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
             .select("doc_id", F.col(label).alias("label"), F.row_number().over(order).alias("n"))
-            .where(F.col("n") <= rows).drop("n"))
+            .where(F.col("n") <= -(-rows // parts)).drop("n"))
 
 
 def learning_rows(documents: DataFrame, sample: DataFrame, kind: str, features: Callable) -> list:

@@ -93,13 +93,15 @@ def deep_leaves(part: DataFrame, depths: tuple[int, ...]) -> DataFrame:
     return part.mapInArrow(leaves, part.select(*ID, "start").schema)
 
 
-def repeated_suffixes(rows: DataFrame, depths: tuple[int, ...], group_size: int) -> DataFrame:
+def repeated_suffixes(rows: DataFrame, depths: tuple[int, ...], group_size: int, scratch: Scratch) -> DataFrame:
     """Places of the ``lone`` suffixes whose first ``depths[-1]`` words recur."""
     names = [f"p{depth}" for depth in depths]
     group = F.lit(None).cast("long")
     split = rows
     for name in reversed(names[:-1]):
-        large = rows.groupBy(name).count().where(F.col("count") > group_size).select(name, F.lit(True).alias(f"{name}_large"))
+        # Few prefixes are as frequent; once they are written, their size decides how they are joined.
+        large = scratch.put(rows.groupBy(name).count().where(F.col("count") > group_size)
+                            .select(name, F.lit(True).alias(f"{name}_large")))
         split = split.join(large, name, "left")
         group = F.when(F.col(f"{name}_large").isNull(), F.col(name)).otherwise(group)
     split = split.select(*rows.columns, group.alias("part"))
@@ -129,11 +131,17 @@ def remove_repeated_words(spark: SparkSession, documents: DataFrame, length: int
     scratch = Scratch(spark, "suffix-trees")
     docs = identified(documents)
     runs = scratch.put(window_runs(docs, WORDS, length, SIEVE).drop("anchor"))
-    hits = scratch.put(runs.join(scratch.put(repeated_beginnings(runs)), ["key", "region"]))
+    matches = scratch.put(repeated_beginnings(runs))
+    hits = scratch.put(runs.join(matches, ["key", "region"]))
+    scratch.drop(runs)
+    scratch.drop(matches)
     rows = scratch.put(suffixes(docs, one_of_each_region(hits), depths))
-    again = repeated_suffixes(rows, depths, group_size)
+    again = scratch.put(repeated_suffixes(rows, depths, group_size, scratch))
+    scratch.drop(rows)
     spans = scratch.put(whole_copies(hits, length)
                         .unionByName(again.select(*ID, "start", (F.col("start") + length).alias("stop"))))
+    scratch.drop(hits)
+    scratch.drop(again)
     return without_spans(docs, spans, WORDS)
 
 

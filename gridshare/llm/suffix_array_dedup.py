@@ -17,6 +17,7 @@ copies costs one row per array.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -195,15 +196,16 @@ def remove_repeated_bytes(spark: SparkSession, documents: DataFrame, length: int
     batch = F.pmod(F.xxhash64("text_key"), F.lit(batches)).alias("batch")
     runs = scratch.put(window_runs(docs, BYTES, length, PREFIX).select("*", batch))
     family = SuffixArrayFamily(scratch)
-    matches = family.add(runs.where("batch = 0"))
-    for number in range(1, batches):
-        matches = matches.unionByName(family.add(runs.where(F.col("batch") == number)))
+    found = [family.add(runs.where(F.col("batch") == number)) for number in range(batches)]
     # A later scan sees at least as many copies and regions as an earlier one.
-    matches = scratch.put(matches.groupBy("key", "region")
+    matches = scratch.put(reduce(DataFrame.unionByName, found).groupBy("key", "region")
                           .agg(F.max("copies").alias("copies"), F.max("regions").alias("regions")))
     hits = scratch.put(runs.drop("batch").join(matches, ["key", "region"]))
+    for table in (runs, matches, *found, *(level.array for level in family.levels)):
+        scratch.drop(table)
     matched = partial_matches(docs, one_of_each_region(hits), length, group_limit)
     spans = scratch.put(whole_copies(hits, length).unionByName(matched))
+    scratch.drop(hits)
     return without_spans(docs, spans, BYTES)
 
 
