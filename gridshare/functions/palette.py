@@ -1,111 +1,53 @@
-"""Display colours of category labels in the weekly share chart."""
+"""Display colours of category labels, made by rule from the metric catalogue.
+
+Every metric starts at a hue of its own, a golden section apart from the one
+before.  Ordered categories run from dark to light in that hue; unordered ones
+spread around the colour wheel from it.  A label that several metrics use has
+the colour of the first.
+"""
 
 from __future__ import annotations
 
+import colorsys
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Label → fill colour of the stacked share chart, by exact label (trailing
-# spaces count).  Labels not listed here are drawn in DEFAULT_COLOR.
-CATEGORY_COLORS = {
-    'Power': '#7f8ee6',
-    'Cover 6': '#7f8ee6',
-    'Behind LOS': '#7f8ee6',
-    'Less than 1s': '#7f8ee6',
-    'Less than 1.5s': '#7f8ee6',
-    'Left End': '#7f8ee6',
-    'Inside Zone': '#8cccf5',
-    'Cover 1': '#8cccf5',
-    '1-5': '#8cccf5',
-    '1s-1.5s': '#8cccf5',
-    '1st': '#8cccf5',
-    '1.5s-2.0s': '#8cccf5',
-    '4-7 yards': '#8cccf5',
-    'Left Tackle': '#8cccf5',
-    'Yes': '#8cccf5',
-    'Under Center': '#8cccf5',
-    'Outside Zone': '#fcd757',
-    'Cover 3': '#fcd757',
-    '6-10': '#fcd757',
-    '1.6s-2s': '#fcd757',
-    '2.1s-2.5s': '#fcd757',
-    '8-10 yards': '#fcd757',
-    '40%-60%': '#fcd757',
-    'Middle': '#fcd757',
-    'Shotgun': '#fcd757',
-    '1-3 yards ': '#fcd757',
-    'Man/Duo': '#a7d18c',
-    'Cover 2': '#a7d18c',
-    '11-15': '#a7d18c',
-    '2.1s-3s': '#a7d18c',
-    '2.5s-3s': '#a7d18c',
-    '2nd': '#a7d18c',
-    'Right End': '#a7d18c',
-    'Pistol': '#a7d18c',
-    'Trap': '#fcb07e',
-    'Cover 4': '#fcb07e',
-    '16-20': '#fcb07e',
-    '3.1s-4s': '#fcb07e',
-    '11+ yards': '#fcb07e',
-    '3rd': '#fcb07e',
-    'Right Tackle': '#fcb07e',
-    'Counter': '#b851a0',
-    'Cover 0': '#b851a0',
-    '21+': '#b851a0',
-    'Longer than 4s': '#b851a0',
-    '4th': '#b851a0',
-    'Right Guard': '#b851a0',
-    'Draw': '#fda0cc',
-    'Cover 9': '#fda0cc',
-    'Left Guard': '#fda0cc',
-    'QB Sneak': 'gray80',
-    'No': 'gray80',
-    'WR/FB Run': '#5eac85',
-    'Cover 2 Man': '#5eac85',
-    'Other': 'gray50',
-    'Screen': '#1F83B4FF',
-    '20+ yards ': '#1F83B4FF',
-    'Slant': '#12A2A8FF',
-    'Quick Out': '#2CA030FF',
-    '13-19 yards ': '#2CA030FF',
-    'Hitch/Curl': '#78A641FF',
-    '3 or Fewer': '#78A641FF',
-    'More than 80%': '#78A641FF',
-    '9-12 yards ': '#78A641FF',
-    '1-3 yards': '#78A641FF',
-    'Deep Out': '#BCBD22FF',
-    '4': '#BCBD22FF',
-    '60%-80%': '#BCBD22FF',
-    '4-8 yards ': '#BCBD22FF',
-    'In/Dig': '#FFBF50FF',
-    '5': '#FFBF50FF',
-    '5 or Fewer ': '#78A641FF',
-    'Corner': '#FFAA0EFF',
-    '6': '#FFAA0EFF',
-    '6 ': '#FFBF50FF',
-    'Post': '#FF7F0EFF',
-    '7 or More': '#FF7F0EFF',
-    '7 ': '#FF7F0EFF',
-    '20%-40%': '#FF7F0EFF',
-    '0-3 Yards': '#FF7F0EFF',
-    'No Gain ': '#FF7F0EFF',
-    'Shallow Cross': '#D63A3AFF',
-    '8 ': '#D63A3AFF',
-    'Less than 20%': '#D63A3AFF',
-    'Loss of yards ': '#D63A3AFF',
-    'Go': '#C7519CFF',
-    '9 or More ': '#BA43B4FF',
-    'Swing': '#BA43B4FF',
-    'Texas/Angle': '#8A60B0FF',
-    'Wheel': '#6F63BBFF',
-}
+from gridshare.plans.catalogue import COVER_SHELLS, METRICS, RUN_CONCEPTS, Metric
+
+# Colour of labels outside the palette, and of a NULL category.
+DEFAULT_COLOR = "#808080"
+GOLDEN_SECTION = 0.618034
+
+
+def category_labels(metric: Metric) -> list[str]:
+    """The labels a metric can give, in display order where it has one."""
+    if metric.levels:
+        return list(metric.levels)
+    unchanged = {"Run Concepts": list(RUN_CONCEPTS), "Shell Coverages": [f"Cover {shell}" for shell in COVER_SHELLS]}
+    return unchanged.get(metric.name, []) + re.findall(r"(?:THEN|ELSE) '([^']*)'", metric.category_sql)
+
 
-# Fill colour of labels missing from CATEGORY_COLORS (and of a NULL category).
-DEFAULT_COLOR = "grey50"
+def default_palette() -> dict[str, str]:
+    """Label → '#rrggbb', by exact label (trailing spaces count)."""
+    colors: dict[str, str] = {}
+    for number, metric in enumerate(METRICS):
+        labels = category_labels(metric)
+        for place, label in enumerate(labels):
+            part = place / max(len(labels), 2)
+            hue, light = number * GOLDEN_SECTION, 0.55
+            if metric.levels:
+                light = 0.35 + 0.5 * part
+            else:
+                hue += part
+            rgb = colorsys.hls_to_rgb(hue % 1, light, 0.6)
+            colors.setdefault(label, "#" + "".join(f"{round(255 * c):02x}" for c in rgb))
+    return colors
 
 
 def palette_frame(spark: SparkSession, colors: dict[str, str] | None = None) -> DataFrame:
     """The palette as a small ``category, color`` table, unique on category."""
     schema = T.StructType([T.StructField("category", T.StringType(), False),
                            T.StructField("color", T.StringType(), False)])
-    return spark.createDataFrame(list((colors or CATEGORY_COLORS).items()), schema)
+    return spark.createDataFrame(list((colors or default_palette()).items()), schema)

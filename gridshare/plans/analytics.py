@@ -92,7 +92,8 @@ def season_trend_of(tvl: DataFrame) -> DataFrame:
     """
     previous = (Window.partitionBy("metric_type", "team", "category").orderBy("seas")
                 .rangeBetween(-1, -1))
-    out = tvl.withColumn("prev_share", F.max("team_share").over(previous))
+    # Without a season there is no season before; its frame would find the row itself.
+    out = tvl.withColumn("prev_share", F.when(F.col("seas").isNotNull(), F.max("team_share").over(previous)))
     return out.select(*TEAM_TVL, "team_share", "prev_share",
                       (F.col("team_share") - F.col("prev_share")).alias("change"))
 
@@ -123,10 +124,11 @@ def rolling_shares_of(shares: DataFrame, span: int = 4) -> DataFrame:
     holds it (a fixed fan-out) and summed there.  A bitmask of the source
     weeks (bit k = k weeks before the anchor) travels with the sums: bit 0
     marks anchors where the team has rows, and its population count is the
-    number of weeks with rows in the window.  The shares are read once.
+    number of weeks with rows in the window.  The shares are read once.  Rows
+    without a week lie in no window.
     """
     keys = ["metric_type", "seas", "team"]
-    weekly = (shares.where(F.col("team").isNotNull())
+    weekly = (shares.where(F.col("team").isNotNull() & F.col("week").isNotNull())
               .groupBy(*keys, "week", "category").agg(F.sum("plays").alias("plays")))
     forward = (weekly.select(*keys, "week", "category", "plays",
                              F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("_ahead"))
@@ -229,20 +231,21 @@ def share_intervals(spark: SparkSession, root: str) -> DataFrame:
     """95% intervals of each team's season category shares against the league's share."""
     return share_intervals_of(team_vs_league_of(_shares(spark, root)))
 
-def opponent_scouting_of(shares: DataFrame, results: DataFrame, last_week: int = 22) -> DataFrame:
+def opponent_scouting_of(shares: DataFrame, results: DataFrame) -> DataFrame:
     """For each team's game, the opponent's season-to-date shares before that week.
 
     Each weekly row of a team is carried forward to every later week of the
-    season (a fan-out of at most ``last_week`` on aggregated rows) and summed
-    there, giving per team, week and category the plays of all earlier weeks;
-    games then look their opponent up by (season, opponent, week).
+    season's schedule (a fan-out on aggregated rows) and summed there, giving
+    per team, week and category the plays of all earlier weeks; games then look
+    their opponent up by (season, opponent, week).  A game whose opponent has
+    no earlier week has no rows.
     """
     keys = ["metric_type", "seas", "team"]
     weekly = (shares.where(F.col("team").isNotNull())
               .groupBy(*keys, "week", "category").agg(F.sum("plays").alias("plays")))
-    later = F.when(F.col("week") < last_week,
-                   F.sequence(F.col("week") + 1, F.lit(last_week)))
-    carried = weekly.select(*keys, "category", "plays", F.explode(later).alias("target"))
+    last = results.groupBy(F.col("season").alias("seas")).agg(F.max("week").alias("last_week"))
+    later = F.when(F.col("week") < F.col("last_week"), F.sequence(F.col("week") + 1, "last_week"))
+    carried = weekly.join(last, "seas").select(*keys, "category", "plays", F.explode(later).alias("target"))
     before = (carried.groupBy(*keys, "target", "category")
               .agg(F.sum("plays").alias("opp_plays_before"))
               .withColumn("opp_total_before",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridshare.functions.classify import exactly_one
 from gridshare.functions.teams import league_code
 from gridshare.operators.joins import key_multiplicity, null_safe_left_join
-from gridshare.plans.corrections import latest_versions
+from gridshare.plans.corrections import PLAY_KEY, latest_versions
 from gridshare.plans.shares import recode_charts
 from gridshare.sources.tables import CHARTS_SCHEMA, Tables
 
@@ -122,7 +122,8 @@ def charts_pbp_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                .where(F.col("off").isNotNull())
                .groupBy("season", "week", F.col("off").alias("team"))
                .agg(F.count(F.lit(1)).alias("charted_plays")))
-    logged = (latest_versions(t.pbp).where(exactly_one(F.col("pass"), F.col("rush"))
+    plays = t.pbp.select(*PLAY_KEY, "updated_at", "season", "week", "posteam", "pass", "rush")
+    logged = (latest_versions(plays).where(exactly_one(F.col("pass"), F.col("rush"))
                                            & F.col("posteam").isNotNull())
               .groupBy("season", "week", F.col("posteam").alias("team"))
               .agg(F.count(F.lit(1)).alias("pbp_plays")))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridshare.sources.feed_pages import (COMPLETE, PAGED_FEEDS, UNPAGED_FEEDS, accepted_pages,
+from gridshare.sources.feed_pages import (PAGED_FEEDS, UNPAGED_FEEDS, accepted_pages,
                                           page_objects, resume_offsets, run_states)
 from gridshare.sources.tables import Tables
 
@@ -33,11 +33,11 @@ def complete_objects(feed_pages: DataFrame, runs: DataFrame | None = None) -> Da
     """
     accepted = accepted_pages(feed_pages)
     complete = (run_states(feed_pages, accepted=accepted)
-                .where(F.col("feed").isin(*PAGED_FEEDS) & (F.col("state") == COMPLETE))
+                .where(F.col("feed").isin(*PAGED_FEEDS) & F.col("pages_complete"))
                 .select("run_id"))
     if runs is not None:
         complete = complete.join(runs.select("run_id"), "run_id", "left_semi")
-    pages = accepted.join(F.broadcast(complete), "run_id", "left_semi")
+    pages = accepted.join(complete, "run_id", "left_semi")
     return page_objects(pages).select(*OBJECT_COLUMNS)
 
 
@@ -49,7 +49,7 @@ def ingest_feed_pages(spark: SparkSession, root: str) -> DataFrame:
 def quarantined_runs(feed_pages: DataFrame) -> DataFrame:
     """Paged runs left out of ingestion, with the reason (their state)."""
     return (run_states(feed_pages).where(F.col("feed").isin(*PAGED_FEEDS)
-                                         & (F.col("state") != COMPLETE))
+                                         & ~F.col("pages_complete"))
             .select("run_id", "feed", "season", F.col("state").alias("reason")))
 
 
@@ -85,7 +85,7 @@ def ingest_json_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_run_audit(spark: SparkSession, root: str) -> DataFrame:
     """Validate every fetch run: requests, failures, pages, objects and state."""
-    return run_states(Tables(spark, root).feed_pages).drop("last_accepted_at")
+    return run_states(Tables(spark, root).feed_pages).drop("last_accepted_at", "pages_complete")
 
 
 def next_page_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -102,8 +102,9 @@ def _number(value: Column) -> Column:
 
 
 def _integer(value: Column, dtype: str) -> Column:
-    d = _number(value)
-    return F.when(d == F.floor(d), d.cast(dtype))
+    """A whole number in range, exactly; anything else → NULL."""
+    d = F.trim(value).try_cast("decimal(38,10)")
+    return F.when(d == F.floor(d), d).try_cast(dtype)
 
 
 # Declared object schema of each feed: flattened field name → type.  Nested
@@ -150,7 +151,7 @@ def type_charts(objects: DataFrame) -> DataFrame:
 
 def latest_complete_runs(feed_pages: DataFrame, feed: str) -> DataFrame:
     """Per season, the complete run of ``feed`` whose last accepted fetch is latest."""
-    runs = run_states(feed_pages).where((F.col("feed") == feed) & (F.col("state") == COMPLETE))
+    runs = run_states(feed_pages).where((F.col("feed") == feed) & F.col("pages_complete"))
     order = Window.partitionBy("season").orderBy(F.col("last_accepted_at").desc(),
                                                  F.col("run_id").desc())
     return runs.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1) \

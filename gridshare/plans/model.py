@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshare.functions.classify import exactly_one
-from gridshare.plans.corrections import latest_versions
+from gridshare.plans.corrections import PLAY_KEY, latest_versions
 from gridshare.sources.tables import Tables
 
 
@@ -42,8 +42,8 @@ def situation_features(plays: DataFrame) -> DataFrame:
     for flag in ("shotgun", "no_huddle"):
         cols[f"{flag}_on"] = _indicator(F.col(flag) == 1)
         cols[f"{flag}_missing"] = _indicator(F.col(flag).isNull())
-    distance = F.least(F.coalesce(F.col("ydstogo"), F.lit(10)), F.lit(30)).cast("double")
-    cols["distance"] = distance / 10
+    distance = F.log1p(F.coalesce(F.col("ydstogo"), F.lit(10)).cast("double"))
+    cols["distance"] = distance
     cols["short"] = _indicator(F.col("ydstogo") <= 2)
     cols["long"] = _indicator(F.col("ydstogo") >= 10)
     cols["field"] = F.coalesce(F.col("yardline_100"), F.lit(50)).cast("double") / 100
@@ -53,7 +53,7 @@ def situation_features(plays: DataFrame) -> DataFrame:
     cols["wp_sq"] = wp * wp
     cols["wp_missing"] = _indicator(F.col("wp").isNull())
     for down in (3, 4):
-        cols[f"distance_down_{down}"] = cols[f"down_{down}"] * distance / 10
+        cols[f"distance_down_{down}"] = cols[f"down_{down}"] * distance
     return plays.select("*", *[expr.alias(f"f_{name}") for name, expr in cols.items()])
 
 
@@ -61,9 +61,13 @@ def feature_names(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("f_")]
 
 
+MODEL_COLUMNS = [*PLAY_KEY, "updated_at", "season", "epa", "pass", "rush", "down", "qtr", "shotgun",
+                 "no_huddle", "ydstogo", "yardline_100", "wp"]
+
+
 def modelling_plays(pbp: DataFrame) -> DataFrame:
     """Current plays eligible for the model, labelled ``label`` = pass."""
-    return (latest_versions(pbp)
+    return (latest_versions(pbp.select(*MODEL_COLUMNS))
             .where(F.col("epa").isNotNull() & F.col("down").isNotNull()
                    & exactly_one(F.col("pass"), F.col("rush")))
             .withColumn("label", F.col("pass").cast("double")))
@@ -113,10 +117,11 @@ def pass_tendency_model(spark: SparkSession, root: str, model_path: str | None =
 
     With ``model_path`` the fitted model and its training seasons are stored.
     """
-    plays = modelling_plays(Tables(spark, root).pbp)
-    latest = plays.agg(F.max("season").alias("_latest"))
-    train = plays.join(latest, F.col("season") < F.col("_latest"), "left_semi")
-    test = plays.join(latest, F.col("season") == F.col("_latest"), "left_semi")
+    pbp = Tables(spark, root).pbp
+    # Versions of a play share its season, so the season can be chosen first.
+    latest = modelling_plays(pbp).agg(F.max("season")).first()[0]
+    train = modelling_plays(pbp.where(F.col("season") < latest))
+    test = modelling_plays(pbp.where(F.col("season") == latest))
     model = fit_pass_model(train)
     if model_path:
         seasons = [r.season for r in train.select("season").distinct().collect()]

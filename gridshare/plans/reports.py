@@ -245,8 +245,8 @@ def chart_summary(spark: SparkSession, root: str, metric_name: str = DEFAULT_MET
 
 def with_category_colors(rows: DataFrame, palette: DataFrame) -> DataFrame:
     """Attach ``color`` by exact label (trailing spaces count); unlisted labels
-    and the NULL category get the default grey.  The palette is a fixed
-    90-label table, broadcast to the join."""
+    and the NULL category get the default grey.  The palette has
+    one row per label of the catalogue, and is broadcast to the join."""
     labels = F.broadcast(palette.withColumnRenamed("category", "_label")
                          .withColumnRenamed("color", "_color"))
     return (rows.join(labels, F.col("category") == F.col("_label"), "left")

@@ -28,6 +28,7 @@ from gridshare.functions.teams import league_code
 from gridshare.operators.joins import key_multiplicity
 from gridshare.operators.shares import category_share
 from gridshare.plans.catalogue import FEED, METRICS, PBP, STORED, Metric, metric
+from gridshare.session import staged
 from gridshare.sources.tables import Tables
 
 SHARE_COLUMNS = ["seas", "team", "opp", "week", "category", "plays", "rate", "metric_type"]
@@ -169,9 +170,10 @@ def store_share_tables(shares: DataFrame, path: str, seasons: Sequence[int] | No
     Without ``seasons`` the whole dataset at ``path`` is replaced.  With
     ``seasons`` each listed season's folder is replaced as a whole, so a metric
     that became empty in that season loses its old rows, while other seasons'
-    folders are untouched.  Spark's commit protocol stages files and publishes
-    them at job commit, so a failed write leaves no partial partition visible.
+    folders are untouched.  The rows are computed in full first, so a failure
+    there leaves the stored tables as they were.
     """
+    shares = staged(shares.sparkSession, shares)
     if seasons is None:
         (shares.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("seas", "metric_type").parquet(path))

@@ -4,8 +4,9 @@ checkpoint folder that jobs use to cut lineage."""
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: AQE re-plans joins and coalesces shuffle
 # partitions at runtime; timestamps are UTC-naive as in the input tables.
@@ -50,6 +51,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+def staged(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` in full below the shared checkpoint folder and read it back.
+
+    Stored tables are replaced from here, so that a job that fails while it
+    computes leaves them as they were.
+    """
+    path = job_dir(spark, "staged", uuid.uuid4().hex)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's state below the shared checkpoint folder."""
     return "/".join([checkpoint_dir(spark).rstrip("/"), *parts])

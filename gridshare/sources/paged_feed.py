@@ -150,6 +150,9 @@ class PagedFeedReader(DataSourceReader):
                    fetched_at, body)
             if status != 200 or not partition.paged or body.strip() in ("[]", ""):
                 return
+        if partition.last_page == self.max_pages - 1:
+            raise FeedFetchError(f"{partition.feed} {partition.season} goes on after {self.max_pages} pages; "
+                                 "raise max_pages")
 
 
 class PagedFeedSource(DataSource):

@@ -37,7 +37,7 @@ def run_feed_stream(spark: SparkSession, source: str, landed: str, status: str,
         session = batch.sparkSession
         touched = batch.select("run_id").distinct()
         pages = (session.read.parquet(landed).drop("batch_id")
-                 .join(F.broadcast(touched), "run_id", "left_semi"))
+                 .join(touched, "run_id", "left_semi"))
         states = run_states(pages).select("run_id", "feed", "season", "state")
         (states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(status))

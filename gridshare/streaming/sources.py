@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and its full address there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(place)
+
+
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table: a folder of parts, or a single file.
@@ -17,10 +22,10 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    files, place = _located(spark, path)
+    if files.getFileStatus(place).isDirectory():
         return reader.parquet(path)
-    folder, name = os.path.split(path)
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
 
 
 def state_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
@@ -29,7 +34,7 @@ def state_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     import hashlib
 
     from gridshare.session import job_dir
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(_located(spark, source)[1].toString().encode()).hexdigest()[:12]
     return job_dir(spark, "streams", job, digest, *parts)
 
 

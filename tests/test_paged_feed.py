@@ -41,14 +41,11 @@ def test_failed_page_raises(spark, scratch):
         fetch_feed_pages(spark, ["charts"], [2023], path=root, max_pages=10).collect()
 
 
-def test_page_bound_leaves_run_stopped(spark, scratch):
-    from gridshare.sources.feed_pages import resume_offsets, run_states
+def test_feed_longer_than_the_page_bound_raises(spark, scratch):
     root = tempfile.mkdtemp(prefix="feed-", dir=scratch)
     write_pages(root, "charts", 2023, [1000, 1000, 5, 0])
-    pages = fetch_feed_pages(spark, ["charts"], [2023], path=root, max_pages=2, run_id=3)
-    pages = pages.withColumn("fetched_at", pages["fetched_at"])
-    assert run_states(pages).collect()[0].state == "stopped"
-    assert resume_offsets(pages).collect()[0].next_start == 2000
+    with pytest.raises(Exception, match="goes on after 2 pages"):
+        fetch_feed_pages(spark, ["charts"], [2023], path=root, max_pages=2, run_id=3).collect()
 
 
 def test_http_transport_builds_requests_and_keeps_the_secret_out_of_options(monkeypatch):

@@ -49,16 +49,16 @@ def test_stack_spans_zero_to_one(spark, data_dir):
 
 
 def test_category_colors_attach_palette_and_grey(spark, data_dir):
-    from gridshare.functions.palette import CATEGORY_COLORS, DEFAULT_COLOR
+    from gridshare.functions.palette import DEFAULT_COLOR, default_palette
     from gridshare.plans.shares import build_share_tables
     root = os.path.join(data_dir, "sf0.01")
     colored = reports.category_colors(spark, root)
     assert colored.count() == build_share_tables(spark, root).count()
     for row in colored.select("category", "color").distinct().collect():
-        assert row.color == CATEGORY_COLORS.get(row.category, DEFAULT_COLOR), row
+        assert row.color == default_palette().get(row.category, DEFAULT_COLOR), row
     # Trailing spaces count: '6 ' (men in box) and '6' (pass rushers) differ.
     pairs = {r.category: r.color for r in colored.where("category IN ('6', '6 ')").select("category", "color").distinct().collect()}
-    assert pairs.get("6") == "#FFAA0EFF" and pairs.get("6 ") == "#FFBF50FF"
+    assert pairs["6"] == default_palette()["6"] != default_palette()["6 "] == pairs["6 "]
 
 
 def test_default_report_season_override(spark, data_dir):
