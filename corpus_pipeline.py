@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshare.llm import language, mixing, packing, simhash_dedup, suffix_array_dedup
+from gridshare.llm.repeats import readable
 from gridshare.llm.scratch import Scratch
 from gridshare.sources.tables import read_table
 
@@ -41,8 +42,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Where a cut splits a character, its remaining bytes go too.
     """
     cut = suffix_array_dedup.remove_repeated_bytes(spark, docs, 400)
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = cut.withColumn("text", F.when(F.col("removed") > 0, text).otherwise(F.col("kept").cast("string")))
+    cut = cut.withColumn("text", readable(F.col("kept")))
     columns = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")}
     return cut.where("removed < total").select(*[columns.get(name, F.col(f"row.`{name}`")) for name in docs.columns])
 

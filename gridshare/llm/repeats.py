@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,4 +140,12 @@ def without_spans(docs: DataFrame, spans: DataFrame, unit: str) -> DataFrame:
     return with_places(docs, spans.select(*ID, "start", "stop"), "left").mapInArrow(cut, schema)
 
 
+def readable(kept: Column) -> Column:
+    """``kept`` bytes as text, without what is left of characters that a cut split."""
+    def decoded(column: pa.Array) -> pa.Array:
+        return pa.array([None if raw is None else raw.decode("utf-8", "ignore") for raw in column.to_pylist()], pa.string())
+
+    return F.arrow_udf(decoded, "string")(kept)
+
+
 ship_by_value(__name__)
