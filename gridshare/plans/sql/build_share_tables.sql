@@ -1,549 +1,80 @@
 -- The 20 stored metrics' share rows, stacked.
 SELECT * FROM (
-  WITH recoded AS (
-    SELECT gid, pid,
-           CASE "off" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "off" END AS off_team,
-           CASE "def" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "def" END AS def_team,
-           "type" AS snap_type, concept, shell, rte, ttp, ttpr, pap, qbp, pru, box, qb_pos
-    FROM charts
-  ),
-  feed_rows AS (
-    SELECT r.*, g.seas, g.week
-    FROM recoded r
-    LEFT JOIN plays p ON r.gid IS NOT DISTINCT FROM p.gid AND r.pid IS NOT DISTINCT FROM p.pid
-    LEFT JOIN games g ON r.gid IS NOT DISTINCT FROM g.gid
-    WHERE r.off_team IS NOT NULL AND r.def_team IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, off_team AS team, def_team AS opp,
-           CASE WHEN concept IN ('Inside Zone', 'Outside Zone', 'Man/Duo', 'Power', 'Counter', 'Trap', 'Draw', 'QB Sneak') THEN concept
-              WHEN concept IN ('Fullback Run', 'Trick/WR Run') THEN 'WR/FB Run'
-              ELSE 'Other' END AS category,
-           count(*) OVER (PARTITION BY seas, week, off_team) AS snaps
-    FROM feed_rows
-    WHERE concept IS NOT NULL AND concept <> '' AND concept <> 'Kneel'
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Run Concepts' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_run_concepts}
 )
 UNION ALL
 SELECT * FROM (
-  WITH recoded AS (
-    SELECT gid, pid,
-           CASE "off" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "off" END AS off_team,
-           CASE "def" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "def" END AS def_team,
-           "type" AS snap_type, concept, shell, rte, ttp, ttpr, pap, qbp, pru, box, qb_pos
-    FROM charts
-  ),
-  feed_rows AS (
-    SELECT r.*, g.seas, g.week
-    FROM recoded r
-    LEFT JOIN plays p ON r.gid IS NOT DISTINCT FROM p.gid AND r.pid IS NOT DISTINCT FROM p.pid
-    LEFT JOIN games g ON r.gid IS NOT DISTINCT FROM g.gid
-    WHERE r.off_team IS NOT NULL AND r.def_team IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, def_team AS team, off_team AS opp,
-           CASE WHEN shell IN ('0', '1', '2', '3', '4', '6', '9') THEN 'Cover ' || shell
-              WHEN shell = '2M' THEN 'Cover 2 Man'
-              ELSE 'Other' END AS category,
-           count(*) OVER (PARTITION BY seas, week, off_team) AS snaps
-    FROM feed_rows
-    WHERE shell IS NOT NULL AND shell <> ''
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Shell Coverages' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_shell_coverages}
 )
 UNION ALL
 SELECT * FROM (
-  WITH pbp_rows AS (
-    SELECT season AS seas, week, posteam, defteam, down, ydstogo, yardline_100, wp,
-           "pass" AS pass_flag, rush, air_yards, yards_gained, run_location, run_gap, sack,
-           interception, complete_pass, incomplete_pass, qb_scramble, no_huddle
-    FROM pbp
-    WHERE epa IS NOT NULL AND down IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, posteam AS team, defteam AS opp,
-           CASE WHEN air_yards <= 0 THEN 'Behind LOS'
-              WHEN air_yards >= 1 AND air_yards <= 5 THEN '1-5'
-              WHEN air_yards >= 6 AND air_yards <= 10 THEN '6-10'
-              WHEN air_yards >= 11 AND air_yards <= 15 THEN '11-15'
-              WHEN air_yards >= 16 AND air_yards <= 20 THEN '16-20'
-              WHEN air_yards >= 21 THEN '21+' END AS category,
-           count(*) OVER (PARTITION BY seas, week, posteam) AS snaps
-    FROM pbp_rows
-    WHERE pass_flag = 1 AND air_yards IS NOT NULL
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Air Yards' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_air_yards}
 )
 UNION ALL
 SELECT * FROM (
-  WITH recoded AS (
-    SELECT gid, pid,
-           CASE "off" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "off" END AS off_team,
-           CASE "def" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "def" END AS def_team,
-           "type" AS snap_type, concept, shell, rte, ttp, ttpr, pap, qbp, pru, box, qb_pos
-    FROM charts
-  ),
-  feed_rows AS (
-    SELECT r.*, g.seas, g.week
-    FROM recoded r
-    LEFT JOIN plays p ON r.gid IS NOT DISTINCT FROM p.gid AND r.pid IS NOT DISTINCT FROM p.pid
-    LEFT JOIN games g ON r.gid IS NOT DISTINCT FROM g.gid
-    WHERE r.off_team IS NOT NULL AND r.def_team IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, off_team AS team, def_team AS opp,
-           CASE rte WHEN '0 - Screen' THEN 'Screen' WHEN '1 - Slant' THEN 'Slant'
-              WHEN '2 - Quick Out' THEN 'Quick Out' WHEN '3 - Hitch/Curl' THEN 'Hitch/Curl'
-              WHEN '4 - Deep Out' THEN 'Deep Out' WHEN '5 - In/Dig' THEN 'In/Dig'
-              WHEN '6 - Corner' THEN 'Corner' WHEN '7 - Post' THEN 'Post'
-              WHEN '8 - Shallow Cross/Drag' THEN 'Shallow Cross' WHEN '9 - Go' THEN 'Go'
-              WHEN '10 - Swing' THEN 'Swing' WHEN '11 - Texas/Angle' THEN 'Texas/Angle'
-              WHEN '12 - Wheel' THEN 'Wheel' END AS category,
-           count(*) OVER (PARTITION BY seas, week, off_team) AS snaps
-    FROM feed_rows
-    WHERE rte IS NOT NULL AND rte <> ''
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Targeted Routes' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_targeted_routes}
 )
 UNION ALL
 SELECT * FROM (
-  WITH recoded AS (
-    SELECT gid, pid,
-           CASE "off" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "off" END AS off_team,
-           CASE "def" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "def" END AS def_team,
-           "type" AS snap_type, concept, shell, rte, ttp, ttpr, pap, qbp, pru, box, qb_pos
-    FROM charts
-  ),
-  feed_rows AS (
-    SELECT r.*, g.seas, g.week
-    FROM recoded r
-    LEFT JOIN plays p ON r.gid IS NOT DISTINCT FROM p.gid AND r.pid IS NOT DISTINCT FROM p.pid
-    LEFT JOIN games g ON r.gid IS NOT DISTINCT FROM g.gid
-    WHERE r.off_team IS NOT NULL AND r.def_team IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, off_team AS team, def_team AS opp,
-           CASE WHEN ttp < 1 THEN 'Less than 1s' WHEN ttp <= 1.5 THEN '1s-1.5s'
-              WHEN ttp <= 2 THEN '1.6s-2s' WHEN ttp <= 3 THEN '2.1s-3s'
-              WHEN ttp <= 4 THEN '3.1s-4s' WHEN ttp > 4 THEN 'Longer than 4s' END AS category,
-           count(*) OVER (PARTITION BY seas, week, off_team) AS snaps
-    FROM feed_rows
-    WHERE ttp IS NOT NULL AND NOT isnan(ttp)
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Time to Pass' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_time_to_pass}
 )
 UNION ALL
 SELECT * FROM (
-  WITH recoded AS (
-    SELECT gid, pid,
-           CASE "off" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "off" END AS off_team,
-           CASE "def" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "def" END AS def_team,
-           "type" AS snap_type, concept, shell, rte, ttp, ttpr, pap, qbp, pru, box, qb_pos
-    FROM charts
-  ),
-  feed_rows AS (
-    SELECT r.*, g.seas, g.week
-    FROM recoded r
-    LEFT JOIN plays p ON r.gid IS NOT DISTINCT FROM p.gid AND r.pid IS NOT DISTINCT FROM p.pid
-    LEFT JOIN games g ON r.gid IS NOT DISTINCT FROM g.gid
-    WHERE r.off_team IS NOT NULL AND r.def_team IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, off_team AS team, def_team AS opp,
-           CASE WHEN ttpr < 1.5 THEN 'Less than 1.5s' WHEN ttpr <= 2 THEN '1.5s-2.0s'
-              WHEN ttpr <= 2.5 THEN '2.1s-2.5s' WHEN ttpr <= 3 THEN '2.5s-3s'
-              WHEN ttpr <= 4 THEN '3.1s-4s' WHEN ttpr > 4 THEN 'Longer than 4s' END AS category,
-           count(*) OVER (PARTITION BY seas, week, off_team) AS snaps
-    FROM feed_rows
-    WHERE ttpr IS NOT NULL AND NOT isnan(ttpr)
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Time to Pressure' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_time_to_pressure}
 )
 UNION ALL
 SELECT * FROM (
-  WITH pbp_rows AS (
-    SELECT season AS seas, week, posteam, defteam, down, ydstogo, yardline_100, wp,
-           "pass" AS pass_flag, rush, air_yards, yards_gained, run_location, run_gap, sack,
-           interception, complete_pass, incomplete_pass, qb_scramble, no_huddle
-    FROM pbp
-    WHERE epa IS NOT NULL AND down IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, posteam AS team, defteam AS opp,
-           CASE down WHEN 1 THEN '1st' WHEN 2 THEN '2nd' WHEN 3 THEN '3rd' WHEN 4 THEN '4th' END AS category,
-           count(*) OVER (PARTITION BY seas, week, posteam) AS snaps
-    FROM pbp_rows
-    WHERE pass_flag + rush = 1
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Downs' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_downs}
 )
 UNION ALL
 SELECT * FROM (
-  WITH pbp_rows AS (
-    SELECT season AS seas, week, posteam, defteam, down, ydstogo, yardline_100, wp,
-           "pass" AS pass_flag, rush, air_yards, yards_gained, run_location, run_gap, sack,
-           interception, complete_pass, incomplete_pass, qb_scramble, no_huddle
-    FROM pbp
-    WHERE epa IS NOT NULL AND down IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, posteam AS team, defteam AS opp,
-           CASE WHEN ydstogo <= 3 THEN '1-3 yards' WHEN ydstogo BETWEEN 4 AND 7 THEN '4-7 yards'
-              WHEN ydstogo BETWEEN 8 AND 10 THEN '8-10 yards' WHEN ydstogo >= 11 THEN '11+ yards' END AS category,
-           count(*) OVER (PARTITION BY seas, week, posteam) AS snaps
-    FROM pbp_rows
-    WHERE pass_flag + rush = 1
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Yards to Go' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_yards_to_go}
 )
 UNION ALL
 SELECT * FROM (
-  WITH pbp_rows AS (
-    SELECT season AS seas, week, posteam, defteam, down, ydstogo, yardline_100, wp,
-           "pass" AS pass_flag, rush, air_yards, yards_gained, run_location, run_gap, sack,
-           interception, complete_pass, incomplete_pass, qb_scramble, no_huddle
-    FROM pbp
-    WHERE epa IS NOT NULL AND down IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, posteam AS team, defteam AS opp,
-           CASE WHEN run_location = 'left' AND run_gap = 'end' THEN 'Left End'
-              WHEN run_location = 'left' AND run_gap = 'tackle' THEN 'Left Tackle'
-              WHEN run_location = 'left' AND run_gap = 'guard' THEN 'Left Guard'
-              WHEN run_location = 'right' AND run_gap = 'end' THEN 'Right End'
-              WHEN run_location = 'right' AND run_gap = 'tackle' THEN 'Right Tackle'
-              WHEN run_location = 'right' AND run_gap = 'guard' THEN 'Right Guard'
-              ELSE 'Middle' END AS category,
-           count(*) OVER (PARTITION BY seas, week, posteam) AS snaps
-    FROM pbp_rows
-    WHERE rush = 1
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Run Gap' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_run_gap}
 )
 UNION ALL
 SELECT * FROM (
-  WITH recoded AS (
-    SELECT gid, pid,
-           CASE "off" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "off" END AS off_team,
-           CASE "def" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "def" END AS def_team,
-           "type" AS snap_type, concept, shell, rte, ttp, ttpr, pap, qbp, pru, box, qb_pos
-    FROM charts
-  ),
-  feed_rows AS (
-    SELECT r.*, g.seas, g.week
-    FROM recoded r
-    LEFT JOIN plays p ON r.gid IS NOT DISTINCT FROM p.gid AND r.pid IS NOT DISTINCT FROM p.pid
-    LEFT JOIN games g ON r.gid IS NOT DISTINCT FROM g.gid
-    WHERE r.off_team IS NOT NULL AND r.def_team IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, off_team AS team, def_team AS opp,
-           CASE WHEN pap = 1 THEN 'Yes' ELSE 'No' END AS category,
-           count(*) OVER (PARTITION BY seas, week, off_team) AS snaps
-    FROM feed_rows
-    WHERE snap_type = 'PASS'
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Play Action' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_play_action}
 )
 UNION ALL
 SELECT * FROM (
-  WITH recoded AS (
-    SELECT gid, pid,
-           CASE "off" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "off" END AS off_team,
-           CASE "def" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "def" END AS def_team,
-           "type" AS snap_type, concept, shell, rte, ttp, ttpr, pap, qbp, pru, box, qb_pos
-    FROM charts
-  ),
-  feed_rows AS (
-    SELECT r.*, g.seas, g.week
-    FROM recoded r
-    LEFT JOIN plays p ON r.gid IS NOT DISTINCT FROM p.gid AND r.pid IS NOT DISTINCT FROM p.pid
-    LEFT JOIN games g ON r.gid IS NOT DISTINCT FROM g.gid
-    WHERE r.off_team IS NOT NULL AND r.def_team IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, off_team AS team, def_team AS opp,
-           CASE WHEN qbp = 1 THEN 'Yes' ELSE 'No' END AS category,
-           count(*) OVER (PARTITION BY seas, week, off_team) AS snaps
-    FROM feed_rows
-    WHERE snap_type = 'PASS'
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Pressure Allowed' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_pressure_allowed}
 )
 UNION ALL
 SELECT * FROM (
-  WITH recoded AS (
-    SELECT gid, pid,
-           CASE "off" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "off" END AS off_team,
-           CASE "def" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "def" END AS def_team,
-           "type" AS snap_type, concept, shell, rte, ttp, ttpr, pap, qbp, pru, box, qb_pos
-    FROM charts
-  ),
-  feed_rows AS (
-    SELECT r.*, g.seas, g.week
-    FROM recoded r
-    LEFT JOIN plays p ON r.gid IS NOT DISTINCT FROM p.gid AND r.pid IS NOT DISTINCT FROM p.pid
-    LEFT JOIN games g ON r.gid IS NOT DISTINCT FROM g.gid
-    WHERE r.off_team IS NOT NULL AND r.def_team IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, def_team AS team, off_team AS opp,
-           CASE WHEN pru <= 3 THEN '3 or Fewer' WHEN pru = 4 THEN '4' WHEN pru = 5 THEN '5'
-              WHEN pru = 6 THEN '6' WHEN pru >= 7 THEN '7 or More' END AS category,
-           count(*) OVER (PARTITION BY seas, week, def_team) AS snaps
-    FROM feed_rows
-    WHERE snap_type = 'PASS'
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Pass Rushers' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_pass_rushers}
 )
 UNION ALL
 SELECT * FROM (
-  WITH recoded AS (
-    SELECT gid, pid,
-           CASE "off" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "off" END AS off_team,
-           CASE "def" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "def" END AS def_team,
-           "type" AS snap_type, concept, shell, rte, ttp, ttpr, pap, qbp, pru, box, qb_pos
-    FROM charts
-  ),
-  feed_rows AS (
-    SELECT r.*, g.seas, g.week
-    FROM recoded r
-    LEFT JOIN plays p ON r.gid IS NOT DISTINCT FROM p.gid AND r.pid IS NOT DISTINCT FROM p.pid
-    LEFT JOIN games g ON r.gid IS NOT DISTINCT FROM g.gid
-    WHERE r.off_team IS NOT NULL AND r.def_team IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, def_team AS team, off_team AS opp,
-           CASE WHEN box <= 5 THEN '5 or Fewer ' WHEN box = 6 THEN '6 ' WHEN box = 7 THEN '7 '
-              WHEN box = 8 THEN '8 ' WHEN box >= 9 THEN '9 or More ' END AS category,
-           count(*) OVER (PARTITION BY seas, week, def_team) AS snaps
-    FROM feed_rows
-    WHERE snap_type IN ('PASS', 'RUSH')
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Men in Box' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_men_in_box}
 )
 UNION ALL
 SELECT * FROM (
-  WITH recoded AS (
-    SELECT gid, pid,
-           CASE "off" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "off" END AS off_team,
-           CASE "def" WHEN 'ARZ' THEN 'ARI' WHEN 'BLT' THEN 'BAL' WHEN 'CLV' THEN 'CLE'
-                      WHEN 'HST' THEN 'HOU' ELSE "def" END AS def_team,
-           "type" AS snap_type, concept, shell, rte, ttp, ttpr, pap, qbp, pru, box, qb_pos
-    FROM charts
-  ),
-  feed_rows AS (
-    SELECT r.*, g.seas, g.week
-    FROM recoded r
-    LEFT JOIN plays p ON r.gid IS NOT DISTINCT FROM p.gid AND r.pid IS NOT DISTINCT FROM p.pid
-    LEFT JOIN games g ON r.gid IS NOT DISTINCT FROM g.gid
-    WHERE r.off_team IS NOT NULL AND r.def_team IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, off_team AS team, def_team AS opp,
-           CASE qb_pos WHEN 'U' THEN 'Under Center' WHEN 'S' THEN 'Shotgun' WHEN 'P' THEN 'Pistol' END AS category,
-           count(*) OVER (PARTITION BY seas, week, off_team) AS snaps
-    FROM feed_rows
-    WHERE snap_type IN ('PASS', 'RUSH') AND qb_pos IS NOT NULL AND qb_pos <> ''
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'QB Position' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_qb_position}
 )
 UNION ALL
 SELECT * FROM (
-  WITH pbp_rows AS (
-    SELECT season AS seas, week, posteam, defteam, down, ydstogo, yardline_100, wp,
-           "pass" AS pass_flag, rush, air_yards, yards_gained, run_location, run_gap, sack,
-           interception, complete_pass, incomplete_pass, qb_scramble, no_huddle
-    FROM pbp
-    WHERE epa IS NOT NULL AND down IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, posteam AS team, defteam AS opp,
-           CASE WHEN wp < 0.2 THEN 'Less than 20%' WHEN wp < 0.4 THEN '20%-40%'
-              WHEN wp < 0.6 THEN '40%-60%' WHEN wp < 0.8 THEN '60%-80%'
-              WHEN wp >= 0.8 THEN 'More than 80%' END AS category,
-           count(*) OVER (PARTITION BY seas, week, posteam) AS snaps
-    FROM pbp_rows
-    WHERE pass_flag + rush = 1
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Win Probability' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_win_probability}
 )
 UNION ALL
 SELECT * FROM (
-  WITH pbp_rows AS (
-    SELECT season AS seas, week, posteam, defteam, down, ydstogo, yardline_100, wp,
-           "pass" AS pass_flag, rush, air_yards, yards_gained, run_location, run_gap, sack,
-           interception, complete_pass, incomplete_pass, qb_scramble, no_huddle
-    FROM pbp
-    WHERE epa IS NOT NULL AND down IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, posteam AS team, defteam AS opp,
-           CASE WHEN yards_gained < 0 THEN 'Loss of yards ' WHEN yards_gained = 0 THEN 'No Gain '
-              WHEN yards_gained <= 3 THEN '1-3 yards ' WHEN yards_gained <= 8 THEN '4-8 yards '
-              WHEN yards_gained <= 12 THEN '9-12 yards ' WHEN yards_gained <= 19 THEN '13-19 yards '
-              WHEN yards_gained > 19 THEN '20+ yards ' END AS category,
-           count(*) OVER (PARTITION BY seas, week, posteam) AS snaps
-    FROM pbp_rows
-    WHERE pass_flag + rush = 1 AND yards_gained IS NOT NULL
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Yards Gained' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_yards_gained}
 )
 UNION ALL
 SELECT * FROM (
-  WITH pbp_rows AS (
-    SELECT season AS seas, week, posteam, defteam, down, ydstogo, yardline_100, wp,
-           "pass" AS pass_flag, rush, air_yards, yards_gained, run_location, run_gap, sack,
-           interception, complete_pass, incomplete_pass, qb_scramble, no_huddle
-    FROM pbp
-    WHERE epa IS NOT NULL AND down IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, posteam AS team, defteam AS opp,
-           CASE WHEN yardline_100 <= 20 THEN 'Red Zone'
-              WHEN yardline_100 <= 40 THEN 'Opponent 21-40 yard line'
-              WHEN yardline_100 <= 60 THEN 'Middle of the Field (40-60)'
-              WHEN yardline_100 <= 80 THEN 'Own 21-40 yard line'
-              WHEN yardline_100 > 80 THEN 'Own Red Zone (1-20 yard line)' END AS category,
-           count(*) OVER (PARTITION BY seas, week, posteam) AS snaps
-    FROM pbp_rows
-    WHERE pass_flag + rush = 1 AND yardline_100 IS NOT NULL
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Field Position' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_field_position}
 )
 UNION ALL
 SELECT * FROM (
-  WITH pbp_rows AS (
-    SELECT season AS seas, week, posteam, defteam, down, ydstogo, yardline_100, wp,
-           "pass" AS pass_flag, rush, air_yards, yards_gained, run_location, run_gap, sack,
-           interception, complete_pass, incomplete_pass, qb_scramble, no_huddle
-    FROM pbp
-    WHERE epa IS NOT NULL AND down IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, posteam AS team, defteam AS opp,
-           CASE WHEN rush = 1 THEN 'Designed Run' WHEN pass_flag = 1 THEN 'Dropback' END AS category,
-           count(*) OVER (PARTITION BY seas, week, posteam) AS snaps
-    FROM pbp_rows
-    WHERE pass_flag + rush = 1 AND yardline_100 IS NOT NULL
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Run vs Pass' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_run_vs_pass}
 )
 UNION ALL
 SELECT * FROM (
-  WITH pbp_rows AS (
-    SELECT season AS seas, week, posteam, defteam, down, ydstogo, yardline_100, wp,
-           "pass" AS pass_flag, rush, air_yards, yards_gained, run_location, run_gap, sack,
-           interception, complete_pass, incomplete_pass, qb_scramble, no_huddle
-    FROM pbp
-    WHERE epa IS NOT NULL AND down IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, posteam AS team, defteam AS opp,
-           CASE WHEN sack = 1 THEN 'Sack' WHEN interception = 1 THEN 'Interception'
-              WHEN complete_pass = 1 THEN 'Complete Pass' WHEN incomplete_pass = 1 THEN 'Incomplete Pass'
-              WHEN qb_scramble = 1 THEN 'QB Scramble' ELSE 'Other' END AS category,
-           count(*) OVER (PARTITION BY seas, week, posteam) AS snaps
-    FROM pbp_rows
-    WHERE pass_flag = 1
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'Dropback Result' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_dropback_result}
 )
 UNION ALL
 SELECT * FROM (
-  WITH pbp_rows AS (
-    SELECT season AS seas, week, posteam, defteam, down, ydstogo, yardline_100, wp,
-           "pass" AS pass_flag, rush, air_yards, yards_gained, run_location, run_gap, sack,
-           interception, complete_pass, incomplete_pass, qb_scramble, no_huddle
-    FROM pbp
-    WHERE epa IS NOT NULL AND down IS NOT NULL
-  ),
-  eligible AS (
-    SELECT seas, week, posteam AS team, defteam AS opp,
-           CASE WHEN no_huddle = 1 THEN 'Yes' WHEN no_huddle = 0 THEN 'No' END AS category,
-           count(*) OVER (PARTITION BY seas, week, posteam) AS snaps
-    FROM pbp_rows
-    WHERE pass_flag + rush = 1
-  )
-  SELECT seas, team, opp, week, category, CAST(count(*) AS BIGINT) AS plays,
-         count(*) / max(snaps) AS rate, 'No Huddle' AS metric_type
-  FROM eligible
-  GROUP BY seas, team, opp, week, category
+  {metric_no_huddle}
 )

@@ -24,10 +24,11 @@ def run_feed_stream(spark: SparkSession, source: str, landed: str, status: str,
     The landed responses are the per-run state kept until a run's empty page
     arrives; each is parsed once on landing (validity and object count stored
     with it) and written per (run, batch), so a replayed batch replaces its own
-    files.  Objects are parsed out only when their run is complete.  After each batch the touched runs are re-evaluated from all
-    their landed responses: the run status table holds each run's current
-    state (malformed and failed runs are quarantined there), and complete runs
-    replace their partition of the output, so output is exactly once.
+    files.  After each batch the touched runs are re-evaluated from all their
+    landed responses: the run status table holds each run's current state
+    (malformed and failed runs are quarantined there), and complete runs
+    replace their partition of the output.  ``read_stream_objects`` leaves out
+    runs that stopped being complete since.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         batch = with_validity(batch).persist()
@@ -38,7 +39,7 @@ def run_feed_stream(spark: SparkSession, source: str, landed: str, status: str,
         touched = batch.select("run_id").distinct()
         pages = (session.read.parquet(landed).drop("batch_id")
                  .join(touched, "run_id", "left_semi"))
-        states = run_states(pages).select("run_id", "feed", "season", "state")
+        states = run_states(pages).select("run_id", "feed", "season", "state", "pages_complete")
         (states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(status))
         (complete_objects(pages).write.mode("overwrite")
@@ -56,14 +57,20 @@ def quarantined(spark: SparkSession, status: str) -> DataFrame:
     return spark.read.parquet(status).where(F.col("state").isin("malformed", "failed"))
 
 
+def read_stream_objects(spark: SparkSession, status: str, output: str) -> DataFrame:
+    """The objects of all runs that are complete now."""
+    if not table_exists(spark, output):
+        return spark.createDataFrame([], OBJECT_SCHEMA).select(*OBJECT_COLUMNS)
+    complete = spark.read.parquet(status).where("pages_complete").select("run_id")
+    return (spark.read.schema(OBJECT_SCHEMA).parquet(output).join(complete, "run_id", "left_semi")
+            .select(*OBJECT_COLUMNS))
+
+
 def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse feed responses as they land, emitting a run's rows once it completes."""
     source = os.path.join(root, "feed_pages.parquet")
     def path(part: str) -> str:
-        return state_path(spark, "feed_ingest", source, part)
+        return state_path(spark, "feed_objects", source, part)
     run_feed_stream(spark, source, path("landed"), path("status"), path("output"),
                     path("checkpoint"))
-    out = path("output")
-    if not table_exists(spark, out):
-        return spark.createDataFrame([], OBJECT_SCHEMA)
-    return spark.read.schema(OBJECT_SCHEMA).parquet(out).select(*OBJECT_COLUMNS)
+    return read_stream_objects(spark, path("status"), path("output"))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-from pathlib import Path
 
 import duckdb
 import pandas as pd
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "gridshare" / "plans" / "sql"
+from gridshare.plans.statements import SQL_DIR, statement
+
 TABLES = ("pbp", "charts", "plays", "games", "schedule", "teams", "feed_pages")
 
 
@@ -23,7 +23,7 @@ def duckdb_query(root: str, sql: str) -> pd.DataFrame:
 
 
 def oracle(root: str, name: str) -> pd.DataFrame:
-    return duckdb_query(root, (SQL_DIR / f"{name}.sql").read_text())
+    return duckdb_query(root, statement(name))
 
 
 def _norm(value):

@@ -9,6 +9,7 @@ from gridshare.plans import analytics
 from gridshare.plans.feeds import complete_objects, typed_field
 from gridshare.plans.shares import SHARE_COLUMNS, read_share_tables, store_share_tables
 from gridshare.sources.feed_pages import with_validity
+from gridshare.streaming.feed import read_stream_objects, run_feed_stream
 
 SHARES = "seas int, team string, opp string, week int, category string, plays long, rate double, metric_type string"
 
@@ -63,3 +64,21 @@ def test_whole_numbers_are_exact(spark):
     values = spark.createDataFrame([("9007199254740993",), ("12f",), ("99999999999",), ("7.0",), ("7.5",), (None,)], "v string")
     got = [tuple(r) for r in values.select(typed_field(F.col("v"), "bigint"), typed_field(F.col("v"), "int")).collect()]
     assert got == [(9007199254740993, None), (None, None), (99999999999, None), (7, 7), (None, None), (None, None)]
+
+
+def test_run_that_stops_being_complete_leaves_the_stream(spark, scratch):
+    source, state = os.path.join(scratch, "withdrawn"), os.path.join(scratch, "withdrawn-state")
+    paths = [os.path.join(state, part) for part in ("landed", "status", "output", "checkpoint")]
+
+    def respond(start, body, day):
+        page = (1, "charts", 2024, start, 1000, 200, body)
+        (spark.createDataFrame([page], "run_id long, feed string, season int, start long, count int, status int, body string")
+         .withColumn("fetched_at", F.lit(day).cast("timestamp_ntz")).write.mode("append").parquet(source))
+
+    respond(0, '[{"a": 1}]', "2024-01-01")
+    respond(1000, "[]", "2024-01-01")
+    run_feed_stream(spark, source, *paths)
+    assert read_stream_objects(spark, *paths[1:3]).count() == 1
+    respond(0, "{", "2024-01-02")
+    run_feed_stream(spark, source, *paths)
+    assert read_stream_objects(spark, *paths[1:3]).count() == 0

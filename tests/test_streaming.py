@@ -13,7 +13,7 @@ from gridshare.plans.corrections import latest_versions
 from gridshare.plans.feeds import ingest_feed_pages
 from gridshare.plans.shares import share_tables
 from gridshare.sources.tables import PBP_SCHEMA, Tables
-from gridshare.streaming.feed import quarantined, run_feed_stream
+from gridshare.streaming.feed import quarantined, read_stream_objects, run_feed_stream
 from gridshare.streaming.pbp import read_stream_shares, run_share_stream, run_upsert_stream
 
 
@@ -98,10 +98,10 @@ def test_feed_stream_equals_batch(spark, data_dir, fresh):
     paths = [os.path.join(state, p) for p in ("landed", "status", "output", "checkpoint")]
     run_feed_stream(spark, src, *paths, max_files_per_trigger=1)
     expected = ingest_feed_pages(spark, root)
-    got = spark.read.parquet(paths[2]).select(*expected.columns)
+    got = read_stream_objects(spark, paths[1], paths[2])
     assert same(got, expected)
     run_feed_stream(spark, src, *paths, max_files_per_trigger=1)
-    got = spark.read.parquet(paths[2]).select(*expected.columns)
+    got = read_stream_objects(spark, paths[1], paths[2])
     assert same(got, expected)
     states = {r.run_id: r.state for r in quarantined(spark, paths[1]).collect()}
     assert all(s in ("malformed", "failed") for s in states.values())
