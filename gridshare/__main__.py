@@ -2,7 +2,8 @@
 
 Commands
   build   ROOT OUT [--seasons 2023 2024]   compute, check and store the share tables
-  report  ROOT OUT [--metric M --weeks LO HI]  write the chart-ready report tables
+  report  ROOT OUT [--metric M --weeks LO HI --store STORE --team T --season S]
+                                           write the chart-ready report tables, from stored shares if given
   ingest  ROOT OUT                         land the objects of complete feed runs
   analytics STORE OUT                      league analytics from the stored share tables
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import os
+import uuid
 
 from gridshare.session import build_session
 
@@ -27,6 +29,9 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("out")
     report.add_argument("--metric", default="Air Yards")
     report.add_argument("--weeks", type=int, nargs=2, default=(1, 18))
+    report.add_argument("--store")
+    report.add_argument("--team")
+    report.add_argument("--season", type=int)
     ingest = sub.add_parser("ingest")
     ingest.add_argument("root")
     ingest.add_argument("out")
@@ -41,11 +46,20 @@ def main(argv: list[str] | None = None) -> None:
         run_build(spark, args.root, args.out, args.seasons)
     elif args.command == "report":
         from gridshare.plans import reports
+        from gridshare.plans.shares import metric_shares, store_share_tables
+        from gridshare.session import job_dir
+        from gridshare.sources.tables import Tables
         lo, hi = args.weeks
+        tables = Tables(spark, args.root)
+        store = args.store
+        if store is None:  # the plays are read once for all reports
+            store = job_dir(spark, "report-shares", uuid.uuid4().hex)
+            store_share_tables(metric_shares(tables, args.metric), store)
+        rows = reports.stored_report_rows(spark, store, args.metric, lo, hi, args.team, args.season)
         jobs = {
-            "team_report": reports.team_report(spark, args.root, args.metric, lo, hi),
-            "chart_series": reports.chart_series(spark, args.root, args.metric, lo, hi),
-            "chart_summary": reports.chart_summary(spark, args.root, args.metric, lo, hi),
+            "team_report": reports.with_team_report(rows, tables.teams, reports.results_of(tables.schedule)),
+            "chart_series": reports.chart_series_of(rows, tables.teams, args.metric, lo, hi),
+            "chart_summary": reports.chart_summary_of(rows, tables.teams),
             "week_annotations": reports.week_annotations(spark, args.root),
         }
         for name, df in jobs.items():

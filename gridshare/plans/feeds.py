@@ -198,9 +198,13 @@ def append_resumed_pages(objects: DataFrame, resume: DataFrame, path: str) -> No
     fresh.write.mode("append").partitionBy("feed", "run_id").parquet(path)
 
 
+# Text is written with these characters escaped, so that a row stays on one line
+# and no text looks like the NULL marker.  The backslash comes first.
+SNAPSHOT_ESCAPES = [("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r")]
 SNAPSHOT_OPTIONS = {
     "header": "true",
-    "nullValue": "NA",
+    "nullValue": "\\N",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -211,17 +215,26 @@ SNAPSHOT_WRITE_OPTIONS = {**SNAPSHOT_OPTIONS, "emptyValue": '""'}
 def write_text_snapshot(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite CSV snapshots per partition value (e.g. feed and season).
 
-    NULL is written as NA and '' as a quoted empty string, and
-    whitespace is never trimmed, so a snapshot reads back unchanged.
+    NULL is written as ``\\N`` and '' as a quoted empty string; backslashes and
+    line breaks in text are escaped, and whitespace is never trimmed, so
+    ``read_text_snapshot`` returns the rows unchanged.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    texts = {f.name: F.col(f.name) for f in df.schema if f.dataType == T.StringType()}
+    for plain, escaped in SNAPSHOT_ESCAPES:
+        texts = {name: F.replace(text, F.lit(plain), F.lit(escaped)) for name, text in texts.items()}
+    writer = df.withColumns(texts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     for key, value in SNAPSHOT_WRITE_OPTIONS.items():
         writer = writer.option(key, value)
     writer.partitionBy(*partition_by).csv(path)
 
 
 def read_text_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows that ``write_text_snapshot`` wrote, in ``schema``."""
     reader = spark.read.schema(schema)
     for key, value in SNAPSHOT_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    texts = {f.name: F.col(f.name) for f in schema if f.dataType == T.StringType()}
+    for plain, escaped in reversed(SNAPSHOT_ESCAPES):
+        texts = {name: F.replace(text, F.lit(escaped), F.lit(plain)) for name, text in texts.items()}
+    return rows.withColumns(texts)

@@ -3,7 +3,9 @@ segments of the weekly stacked share chart and its titles.
 
 A *report* is one team's rows of one metric over a week range in one season.
 The jobs answer every team and season at once; team and season are ordinary
-grouping columns, so a single report is a filter on the result.
+grouping columns, so a single report is a filter on the result.  The ``*_of``
+functions take share rows, which ``stored_report_rows`` reads from the stored
+tables without touching the plays.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from gridshare.functions.labels import (chart_title, game_result, label_size, pe
 from gridshare.functions.palette import DEFAULT_COLOR, palette_frame
 from gridshare.operators.shares import exact_sum
 from gridshare.plans.catalogue import STORED, metric
-from gridshare.plans.shares import SHARE_COLUMNS, metric_shares, share_tables
+from gridshare.plans.shares import SHARE_COLUMNS, metric_shares, read_share_tables, share_tables
 from gridshare.sources.tables import Tables
 
 DEFAULT_METRIC = "Air Yards"
@@ -114,6 +116,21 @@ def report_rows(shares: DataFrame, lo: int, hi: int) -> DataFrame:
     return shares.where(F.col("week").between(lo, hi) & F.col("team").isNotNull())
 
 
+def stored_report_rows(spark: SparkSession, store: str, metric_name: str = DEFAULT_METRIC,
+                       lo: int = DEFAULT_WEEKS[0], hi: int = DEFAULT_WEEKS[1], team: str | None = None,
+                       season: int | None = None) -> DataFrame:
+    """Rows of one stored metric in weeks lo..hi, of one team or season if given.
+
+    Only the metric's (and season's) partition folders are read.
+    """
+    rows = report_rows(read_share_tables(spark, store, metric(metric_name).name), lo, hi)
+    if team is not None:
+        rows = rows.where(F.col("team") == team)
+    if season is not None:
+        rows = rows.where(F.col("seas") == season)
+    return rows
+
+
 def with_team_report(rows: DataFrame, teams: DataFrame, results: DataFrame) -> DataFrame:
     """Add mean rate, percent label, team attributes and that week's results."""
     category = Window.partitionBy("metric_type", "seas", "team", "category")
@@ -221,18 +238,11 @@ def chart_series(spark: SparkSession, root: str, metric_name: str = DEFAULT_METR
     return chart_series_of(rows, t.teams, metric_name, lo, hi)
 
 
-def chart_summary(spark: SparkSession, root: str, metric_name: str = DEFAULT_METRIC,
-                  lo: int = DEFAULT_WEEKS[0], hi: int = DEFAULT_WEEKS[1],
-                  title: str | None = None) -> DataFrame:
-    """One row per report: weeks covered, chart title, subtitle and export file name.
-
-    ``title`` replaces the default '<team name> <metric>' title when non-empty.
-    """
-    t = Tables(spark, root)
-    rows = report_rows(metric_shares(t, metric(metric_name)), lo, hi)
+def chart_summary_of(rows: DataFrame, teams: DataFrame, title: str | None = None) -> DataFrame:
+    """Titles of each report: ``title``, or '<team name> <metric>' when that is empty."""
     extent = rows.groupBy(*REPORT_KEYS).agg(F.min("week").alias("first_week"),
                                             F.max("week").alias("last_week"))
-    names = F.broadcast(t.teams.select(F.col("team_abbr").alias("_abbr"), "team_name"))
+    names = F.broadcast(teams.select(F.col("team_abbr").alias("_abbr"), "team_name"))
     first, last = F.col("first_week").cast("string"), F.col("last_week").cast("string")
     return (extent.join(names, F.col("team") == F.col("_abbr"), "left")
             .select(*REPORT_KEYS, "first_week", "last_week",
@@ -243,6 +253,18 @@ def chart_summary(spark: SparkSession, root: str, metric_name: str = DEFAULT_MET
                              first, F.lit("-"), last, F.lit(".png")).alias("file_name")))
 
 
+def chart_summary(spark: SparkSession, root: str, metric_name: str = DEFAULT_METRIC,
+                  lo: int = DEFAULT_WEEKS[0], hi: int = DEFAULT_WEEKS[1],
+                  title: str | None = None) -> DataFrame:
+    """One row per report: weeks covered, chart title, subtitle and export file name.
+
+    ``title`` replaces the default '<team name> <metric>' title when non-empty.
+    """
+    t = Tables(spark, root)
+    rows = report_rows(metric_shares(t, metric(metric_name)), lo, hi)
+    return chart_summary_of(rows, t.teams, title)
+
+
 def with_category_colors(rows: DataFrame, palette: DataFrame) -> DataFrame:
     """Attach ``color`` by exact label (trailing spaces count); unlisted labels
     and the NULL category get the default grey.  The palette has

@@ -32,6 +32,8 @@ from gridshare.session import staged
 from gridshare.sources.tables import Tables
 
 SHARE_COLUMNS = ["seas", "team", "opp", "week", "category", "plays", "rate", "metric_type"]
+SHARE_SCHEMA = ("seas int, team string, opp string, week int, category string, plays bigint, "
+                "rate double, metric_type string")
 SHARE_KEYS = ["seas", "team", "opp", "week", "category"]
 WEIGHT = "weight"
 
@@ -189,10 +191,7 @@ def read_share_tables(spark: SparkSession, path: str, metric_type: str | None =
 
     Filtering on ``metric_type`` prunes to that metric's partition folders.
     """
-    df = (spark.read.option("basePath", path).parquet(path)
-          .select(*[F.col(n).cast(t) for n, t in zip(
-              SHARE_COLUMNS, ["int", "string", "string", "int", "string", "bigint", "double",
-                              "string"])]))
+    df = spark.read.schema(SHARE_SCHEMA).parquet(path).select(*SHARE_COLUMNS)
     if metric_type is not None:
         df = df.where(F.col("metric_type") == metric_type)
     return df

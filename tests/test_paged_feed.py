@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from gridshare.plans.feeds import complete_objects
-from gridshare.sources.paged_feed import fetch_feed_pages
+from gridshare.sources.paged_feed import PagedFeedReader, fetch_feed_pages, land_feed_pages, resume_feed_pages
 
 
 def write_pages(root, feed, season, sizes, fail_at=None):
@@ -76,3 +76,31 @@ def test_http_transport_builds_requests_and_keeps_the_secret_out_of_options(monk
     assert fetch("charts", 2023, 1000, 1000) == (200, "[]")
     assert seen == [("https://feeds.example/charts?season=2023&start=1000&count=1000", "not-a-real-key", 60.0)]
     assert "not-a-real-key" not in repr(options)
+
+
+def test_stopped_run_resumes_to_the_rows_of_an_uninterrupted_one(spark, scratch):
+    root = tempfile.mkdtemp(prefix="feed-", dir=scratch)
+    write_pages(root, "charts", 2023, [1000, 1000, 5, 0], fail_at=1)
+    write_pages(root, "charts", 2024, [3, 0])
+    landed = os.path.join(root, "landed")
+    options = {"path": root, "max_pages": 6, "pages_per_partition": 2}
+    land_feed_pages(spark, landed, ["charts"], [2023, 2024], run_id=7, **options)
+    pages = spark.read.parquet(landed)
+    assert sorted((r.run_id, r.start, r.status) for r in pages.collect()) == [
+        (7, 0, 200), (7, 1000, 404), (8, 0, 200), (8, 1000, 200)]
+    assert complete_objects(pages).count() == 3
+
+    write_pages(root, "charts", 2023, [1000, 1000, 5, 0])
+    assert resume_feed_pages(spark, landed, **options) == 1
+    whole = complete_objects(fetch_feed_pages(spark, ["charts"], [2023, 2024], run_id=7, **options))
+    rows = {tuple(r[:5]) + (str(r.fields),) for r in complete_objects(spark.read.parquet(landed)).collect()}
+    assert len(rows) == 2008 and rows == {tuple(r[:5]) + (str(r.fields),) for r in whole.collect()}
+    assert resume_feed_pages(spark, landed, **options) == 0
+
+
+def test_busy_feed_is_asked_again():
+    answers = [(429, ""), (503, ""), (200, "[]")]
+    reader = PagedFeedReader({"runs": "[]", "retry_seconds": "0"})
+    assert reader.answer(lambda *request: answers.pop(0), "charts", 2023, 0, 1000) == (200, "[]")
+    reader = PagedFeedReader({"runs": "[]", "retry_seconds": "0", "retries": "2"})
+    assert reader.answer(lambda *request: (503, "busy"), "charts", 2023, 0, 1000) == (503, "busy")

@@ -5,9 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from gridshare.plans import audits
+from gridshare.plans import audits, reports
 from gridshare.plans.shares import (SHARE_COLUMNS, build_share_tables, read_share_tables,
                                     store_share_tables)
+from gridshare.sources.tables import Tables
 
 
 def same(a, b):
@@ -55,3 +56,25 @@ def test_run_build_checks_then_stores(spark, data_dir, scratch):
     checks = run_build(spark, root, path)
     assert checks.where("NOT ok").count() == 0
     assert same(read_share_tables(spark, path), build_share_tables(spark, root).select(*SHARE_COLUMNS))
+
+
+def test_reports_from_stored_shares(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    path = os.path.join(tempfile.mkdtemp(prefix="reports-", dir=scratch), "shares")
+    store_share_tables(build_share_tables(spark, root), path)
+    tables = Tables(spark, root)
+    rows = reports.stored_report_rows(spark, path, "Downs", 1, 9)
+    assert same(reports.with_team_report(rows, tables.teams, reports.results_of(tables.schedule)),
+                reports.team_report(spark, root, "Downs", 1, 9))
+    assert same(reports.ordered_categories(rows, "Downs"), reports.category_order(spark, root, "Downs", 1, 9))
+    assert same(reports.chart_summary_of(rows, tables.teams), reports.chart_summary(spark, root, "Downs", 1, 9))
+
+    some = rows.where("team IS NOT NULL AND seas IS NOT NULL").first()
+    one = reports.stored_report_rows(spark, path, "Downs", 1, 9, some.team, some.seas)
+    assert same(reports.chart_series_of(one, tables.teams, "Downs", 1, 9),
+                reports.chart_series(spark, root, "Downs", 1, 9).where(
+                    (F.col("team") == some.team) & (F.col("seas") == some.seas)))
+    read = {name.split("/shares/")[1].rsplit("/", 1)[0] for name in one.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}
+    assert read == {f"seas={some.seas}/metric_type=Downs"}
+    filters = one._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1].split("]")[0]
+    assert "metric_type" in filters and "seas" in filters

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridshare.plans import analytics
-from gridshare.plans.feeds import complete_objects, typed_field
+from gridshare.plans.feeds import complete_objects, read_text_snapshot, typed_field, write_text_snapshot
 from gridshare.plans.shares import SHARE_COLUMNS, read_share_tables, store_share_tables
 from gridshare.sources.feed_pages import with_validity
 from gridshare.streaming.feed import read_stream_objects, run_feed_stream
@@ -82,3 +82,12 @@ def test_run_that_stops_being_complete_leaves_the_stream(spark, scratch):
     respond(0, "{", "2024-01-02")
     run_feed_stream(spark, source, *paths)
     assert read_stream_objects(spark, *paths[1:3]).count() == 0
+
+
+def test_text_snapshot_keeps_any_text(spark, scratch):
+    texts = ["NA", "\\N", "a\nb", "a\r\nb", "\\n", "\\\\b", "", " x ", 'say "hi", \\"', None]
+    rows = spark.createDataFrame([(i, text, 2024) for i, text in enumerate(texts)], "i int, text string, season int")
+    path = os.path.join(scratch, "any-text")
+    write_text_snapshot(rows, path, ["season"])
+    back = read_text_snapshot(spark, path, rows.schema).orderBy("i").collect()
+    assert [row.text for row in back] == texts
