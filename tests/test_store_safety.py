@@ -1,5 +1,6 @@
 """Stored tables and feeds under failures and odd rows (all rows are made up)."""
 
+import json
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from gridshare.plans import analytics
 from gridshare.plans.feeds import complete_objects, read_text_snapshot, typed_field, write_text_snapshot
 from gridshare.plans.shares import SHARE_COLUMNS, read_share_tables, store_share_tables
-from gridshare.sources.feed_pages import with_validity
+from gridshare.sources.feed_pages import object_fields, with_validity
 from gridshare.streaming.feed import read_stream_objects, run_feed_stream
 
 SHARES = "seas int, team string, opp string, week int, category string, plays long, rate double, metric_type string"
@@ -91,3 +92,15 @@ def test_text_snapshot_keeps_any_text(spark, scratch):
     write_text_snapshot(rows, path, ["season"])
     back = read_text_snapshot(spark, path, rows.schema).orderBy("i").collect()
     assert [row.text for row in back] == texts
+
+
+def test_objects_flatten_at_any_depth_and_keep_clashing_names(spark):
+    deep = {"x": 1, "s": "{no object}"}
+    for level in range(9):
+        deep = {f"k{level}": deep, "n": level}
+    texts = [json.dumps(deep), '{"a_b": 1, "a": {"b": 2, "c": [{"d": {}}]}}', "{}", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    first, clash, empty, missing = [r[0] for r in rows.orderBy("i").select(object_fields(F.col("text"))).collect()]
+    assert len(first) == 11 and first["k8_k7_k6_k5_k4_k3_k2_k1_k0_s"] == "{no object}"
+    assert clash == {"a_b": "1", "a_b.2": "2", "a_c": '[{"d":{}}]'}
+    assert empty == {} and missing is None
