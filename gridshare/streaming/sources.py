@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: Most input of one micro-batch, so that a first start over a large table goes in steps.
+BATCH_BYTES = 64 << 30
+
+
 def _located(spark: SparkSession, path: str) -> tuple:
     """The file system that holds ``path``, and its full address there."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -17,11 +21,14 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table: a folder of parts, or a single file.
 
-    New files landing in the folder become new micro-batches.
+    New files landing in the folder become new micro-batches of at most
+    ``BATCH_BYTES`` bytes, or of ``max_files_per_trigger`` files.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     files, place = _located(spark, path)
     if files.getFileStatus(place).isDirectory():
         return reader.parquet(path)
