@@ -31,26 +31,31 @@ def slices(column: pa.Array, rows: int = 256) -> Iterator[tuple[np.ndarray, np.n
         low = high
 
 
-def gram_counts(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = LOWER) -> np.ndarray:
-    """Counts of the hashed byte trigrams of every document.
+def hashed_grams(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed byte trigrams of all documents in order, and each one's document.
 
     ``table`` maps the bytes first; of ``LETTERS``, grams with two blanks in a
     row do not count, so that what stands between words does not matter.
     """
-    rows = len(offsets) - 1
     if len(data) < 3:
-        return np.zeros((rows, GRAMS), np.float32)
+        return np.zeros(0, np.uint32), np.zeros(0, np.int64)
     value = table[data]
     grams = (value[:-2] * np.uint32(0x9E3779B1) + value[1:-1] * np.uint32(0x85EBCA77)
              + value[2:] * np.uint32(0xC2B2AE3D))
     grams = ((grams ^ (grams >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(20)
-    doc = np.repeat(np.arange(rows), np.diff(offsets))
+    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = doc[:-2] == doc[2:]
     if table is LETTERS:
         blank = value == 32
         inside &= ~(blank[1:-1] & (blank[:-2] | blank[2:]))
-    cells = doc[:-2][inside] * GRAMS + grams[inside]
-    return np.bincount(cells, minlength=rows * GRAMS).reshape(rows, GRAMS).astype(np.float32)
+    return grams[inside], doc[:-2][inside]
+
+
+def gram_counts(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = LOWER) -> np.ndarray:
+    """Counts of the hashed byte trigrams of every document."""
+    rows = len(offsets) - 1
+    grams, doc = hashed_grams(data, offsets, table)
+    return np.bincount(doc * GRAMS + grams, minlength=rows * GRAMS).reshape(rows, GRAMS).astype(np.float32)
 
 
 def unit_rows(x: np.ndarray) -> np.ndarray:

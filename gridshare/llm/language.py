@@ -4,7 +4,8 @@ Texts are vectors of hashed byte trigrams, weighted by TF-IDF and scaled to
 length one.  Each language has several centroids, found by clustering its
 sample, and a text takes the language of the centroid with the greatest
 cosine.  A text that lies much farther from that centroid than the language's
-own samples do is rejected.
+own texts of its length do is rejected; how far these lie is measured on samples
+that the centroids were not made of.
 """
 
 from __future__ import annotations
@@ -18,14 +19,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.executors import ship_by_value
-from gridshare.llm.features import GRAMS, LETTERS, gram_counts, learning_rows, sampled, slices, unit_rows
+from gridshare.llm.features import GRAMS, LETTERS, gram_counts, hashed_grams, learning_rows, sampled, slices, unit_rows
 
 UNKNOWN = "und"
+#: Text lengths for which limits are learned, in different trigrams: a text
+#: that repeats a few words says no more about its language than these words.
+LENGTHS = 2 ** np.arange(10)
+#: Trigrams that are taken from a sample to learn them.
+BEGINNING = 2048
+#: Samples that a language needs at a length for a limit of its own.
+ENOUGH = 20
 
 
 @dataclass
 class LanguageModel:
-    """``centroids`` (trigrams x centroids) of the language ``names``."""
+    """``centroids`` (trigrams x centroids) of the language ``names``.
+
+    ``reach`` (languages x ``LENGTHS``) has the least cosines to accept.
+    """
 
     names: list[str]
     weights: np.ndarray
@@ -36,17 +47,32 @@ class LanguageModel:
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return unit_rows(np.sqrt(counts) * self.weights)
 
-    def nearest(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Nearest centroid of every document, and the cosine."""
-        likeness = self.vectors(gram_counts(data, offsets, LETTERS)) @ self.centroids
+    def nearest(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Nearest centroid of every document, the cosine, and the least one to accept."""
+        counts = gram_counts(data, offsets, LETTERS)
+        likeness = self.vectors(counts) @ self.centroids
         best = likeness.argmax(axis=1)
-        return best, likeness[np.arange(len(best)), best].clip(0, 1)
+        return best, likeness[np.arange(len(best)), best].clip(0, 1), self.limits(self.owner[best], (counts > 0).sum(axis=1))
+
+    def limits(self, language: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Least cosines for texts of any ``length``, between those of ``LENGTHS``."""
+        place = np.log2(length.clip(1, LENGTHS[-1]))
+        low = place.astype(int)
+        high = np.minimum(low + 1, len(LENGTHS) - 1)
+        return self.reach[language, low] * (1 - place + low) + self.reach[language, high] * (place - low)
 
 
 def _counts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Trigram counts of every text, followed by its first trigrams in order."""
     for column in columns:
-        yield pa.array([row.tobytes() for part in slices(column)
-                        for row in np.minimum(gram_counts(*part, LETTERS), 65535).astype(np.uint16)], pa.binary())
+        out = []
+        for part in slices(column):
+            counts = np.minimum(gram_counts(*part, LETTERS), 65535).astype(np.uint16)
+            grams, doc = hashed_grams(*part, LETTERS)
+            edges = np.searchsorted(doc, np.arange(len(counts) + 1))
+            out += [row.tobytes() + grams[low:min(high, low + BEGINNING)].astype(np.uint16).tobytes()
+                    for row, low, high in zip(counts, edges[:-1], edges[1:])]
+        yield pa.array(out, pa.binary())
 
 
 def clustered(vectors: np.ndarray, count: int, steps: int = 8) -> np.ndarray:
@@ -59,29 +85,66 @@ def clustered(vectors: np.ndarray, count: int, steps: int = 8) -> np.ndarray:
     return centroids
 
 
-def fit_languages(documents: DataFrame, rows: int = 800, centroids: int = 3, slack: float = 0.25) -> LanguageModel:
+def held_out_cosines(model: LanguageModel, counts: np.ndarray, grams: list[np.ndarray], centroids: int) -> list[np.ndarray]:
+    """For each of ``LENGTHS``, cosines of a language's samples cut to it.
+
+    Each half of the samples is compared with centroids of the other half.
+    """
+    found = [[np.zeros(0, np.float32)] for _ in LENGTHS]
+    new = [np.sort(np.unique(row, return_index=True)[1]) for row in grams]  # where a trigram occurs first
+    for half in (0, 1) if len(counts) > 1 else ():
+        others = clustered(model.vectors(counts[1 - half::2]), centroids).T
+        for length, cosines in zip(LENGTHS, found):
+            cut = [np.bincount(row[:at[length - 1] + 1], minlength=GRAMS)
+                   for row, at in zip(grams[half::2], new[half::2]) if len(at) >= length]
+            if cut:
+                cosines.append((model.vectors(np.stack(cut).astype(np.float32)) @ others).max(axis=1))
+    return [np.concatenate(cosines) for cosines in found]
+
+
+def least_cosines(cosines: list[list[np.ndarray]], slack: float) -> np.ndarray:
+    """Limits (languages x ``LENGTHS``): ``slack`` times what nine in ten samples reach.
+
+    Where a language has few samples of a length, those of all languages
+    decide, and where these are few as well, the next shorter length.
+    """
+    reach = np.zeros((len(cosines), len(LENGTHS)))
+    for at in range(len(LENGTHS)):
+        everyone = np.concatenate([own[at] for own in cosines])
+        for number, own in enumerate(cosines):
+            usual = own[at] if len(own[at]) >= ENOUGH else everyone
+            if len(usual) >= ENOUGH or at == 0 and len(usual):
+                reach[number, at] = slack * np.quantile(usual, 0.1)
+            elif at:
+                reach[number, at] = reach[number, at - 1]
+    return reach
+
+
+def fit_languages(documents: DataFrame, rows: int = 800, centroids: int = 3, slack: float = 0.5) -> LanguageModel:
     """Learn from up to ``rows`` documents of every language in ``documents.lang``.
 
-    ``slack`` is the share of the least cosine among a language's own samples
-    under which a text is rejected.  Rows without text or lang teach nothing.
+    A text is rejected under the share ``slack`` of the cosine that nine in ten
+    of the language's samples reach at its length.  Samples that are equal
+    count once for this.  Rows without text or lang teach nothing.
     """
     found = learning_rows(documents, sampled(documents, "lang", rows), "binary", _counts)
     if not found:
-        return LanguageModel([UNKNOWN], np.ones(GRAMS, np.float32), np.zeros((GRAMS, 1), np.float32), np.zeros(1, int), np.zeros(1))
-    counts = np.stack([np.frombuffer(row, np.uint16) for row, _ in found])
+        return LanguageModel([UNKNOWN], np.ones(GRAMS, np.float32), np.zeros((GRAMS, 1), np.float32), np.zeros(1, int),
+                             np.zeros((1, len(LENGTHS))))
+    counts = np.stack([np.frombuffer(row, np.uint16, GRAMS) for row, _ in found])
+    grams = [np.frombuffer(row, np.uint16, offset=2 * GRAMS) for row, _ in found]
     labels = np.array([label for _, label in found])
+    first = np.array([i == 0 or found[i] != found[i - 1] for i in range(len(found))])
     names = sorted(set(labels))
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    model = LanguageModel(names, weights, np.zeros((GRAMS, 0), np.float32), np.zeros(0, int), np.zeros(0))
-    parts, owner, reach = [], [], []
+    model = LanguageModel(names, weights, np.zeros((GRAMS, 0), np.float32), np.zeros(0, int), np.zeros((0, len(LENGTHS))))
+    parts, owner, cosines = [], [], []
     for number, name in enumerate(names):
-        own = model.vectors(counts[labels == name].astype(np.float32))
-        parts.append(clustered(own, centroids))
+        parts.append(clustered(model.vectors(counts[labels == name].astype(np.float32)), centroids))
         owner += [number] * len(parts[-1])
-        cosines = (own @ parts[-1].T).max(axis=1)
-        cosines = cosines[cosines > 0]
-        reach += [slack * float(cosines.min() if len(cosines) else 0)] * len(parts[-1])
-    model.centroids, model.owner, model.reach = np.concatenate(parts).T.copy(), np.array(owner), np.array(reach)
+        different = np.flatnonzero((labels == name) & first)
+        cosines.append(held_out_cosines(model, counts[different].astype(np.float32), [grams[i] for i in different], centroids))
+    model.centroids, model.owner, model.reach = np.concatenate(parts).T.copy(), np.array(owner), least_cosines(cosines, slack)
     return model
 
 
@@ -90,15 +153,16 @@ def language_of(model: LanguageModel, text: Column) -> Column:
 
     ``lang`` is the nearest language and ``score`` its cosine, from 0 to 1.
     Without a letter (NULL and empty texts too) ``lang`` is ``und``, the score
-    0, and the text is not accepted; nor is one beyond the language's reach.
+    0, and the text is not accepted; nor is one much less like the language than
+    its own texts of that length.
     """
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = pa.array(model.names)
         for column in columns:
             found = [model.nearest(*part) for part in slices(column)]
-            best, score = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
+            best, score, least = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in range(3))
             yield pa.StructArray.from_arrays(
-                [names.take(pa.array(model.owner[best])), pa.array(score, pa.float64()), pa.array(score >= model.reach[best])],
+                [names.take(pa.array(model.owner[best])), pa.array(score, pa.float64()), pa.array(score >= least)],
                 ["lang", "score", "accepted"])
 
     kind = "lang string, score double, accepted boolean"

@@ -190,3 +190,20 @@ def test_classifiers_on_held_out_rows(spark, data_dir):
         toxicity.toxicity_of(scorers[1], text).alias("bad")).collect()
     assert [r.found.lang for r in odd[:3]] == ["und"] * 3
     assert all(0 <= r.good <= 1 and 0 <= r.bad <= 1 for r in odd)
+
+
+def test_texts_of_no_learned_language_are_rejected(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    docs, labels = (spark.read.parquet(os.path.join(root, f"{name}.parquet")) for name in ("documents", "labels"))
+    held_out = F.col("doc_id") % 4 == 1
+    model = language.fit_languages(docs.where(~held_out & (F.col("lang") != "es")))
+    clean = docs.where(held_out).join(labels.where("quality = 1"), "doc_id").where("length(text) >= 100")
+    texts = clean.select("lang", F.explode(F.array("text", F.substring("text", 1, 30))).alias("text"))
+    draw = random.Random(8)  # random letters, made up for the test
+    letters = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(words))
+               for words in (10, 30, 300) for _ in range(60)]
+    texts = texts.unionByName(spark.createDataFrame([("none", text) for text in letters], "lang string, text string"))
+    got = texts.select("lang", F.length("text").alias("size"), language.language_of(model, F.col("text")).accepted.alias("accepted")).toPandas()
+    kept = got.groupby(["lang", got["size"] > 30]).accepted.mean()
+    assert all(kept[lang, long] > 0.98 for lang in ("de", "en", "fr") for long in (False, True))
+    assert kept["es", True] < 0.02 and kept["none", True] < 0.02
