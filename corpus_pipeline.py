@@ -29,7 +29,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near-equal SimHash fingerprints."""
-    numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    # Written, as the numbers would differ if Spark split the input otherwise when it computes them again.
+    numbered = Scratch(spark, "numbered-documents").put(
+        docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
     texts = numbered.select(F.struct("row.doc_id", "number").alias("doc_id"), "row.text")
     groups = simhash_dedup.near_duplicate_groups(spark, texts, shingle=3, max_bits=3)
     first = groups.where("doc_id = component_id").select("doc_id.number")

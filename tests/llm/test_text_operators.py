@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridshare.llm import (fingerprints, language, mixing, packing, quality, simhash_dedup, substring_dedup,
                            suffix_array_dedup, top_k, toxicity)
 
@@ -129,6 +130,23 @@ def test_simhash_groups(spark):
     assert got == {i: (f"{mark:016x}", group[i]) for i, mark in enumerate(marks)}
 
 
+def test_near_duplicates_go_however_files_are_split(spark, scratch):
+    draw = random.Random(6)
+    texts = [" ".join(str(draw.random()) for _ in range(5 + i % 40)) for i in range(200)]
+    path = os.path.join(scratch, "split-documents")
+    frame(spark, texts + texts[:50]).repartition(12, "doc_id").write.parquet(path)
+    setting = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(setting, "2")
+        kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(path), "")
+        spark.conf.set(setting, "12")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        assert sorted(row.text for row in kept.collect()) == sorted(texts)
+    finally:
+        spark.conf.unset(setting)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_ring_keys_find_every_near_pair():
     draw = random.Random(2)
     prints = [draw.getrandbits(64) for _ in range(200)]
