@@ -91,6 +91,36 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     return best
 
 
+def squares(vectors: DataFrame, size: int) -> DataFrame:
+    """The sum of all vectors' outer products with themselves: a row ``at`` of the matrix each.
+
+    Every task adds up its own vectors first, so one matrix a task is shuffled.
+    """
+    def rows_of(at: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        lists = pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * size, pa.array(rows.ravel()))
+        return pa.RecordBatch.from_arrays([pa.array(at), lists], names=["at", "row"])
+
+    def multiplied(batches):
+        total = np.zeros((size, size))
+        for batch in batches:
+            if len(batch):
+                own = unpacked(batch.column("vector")).astype(np.float64)
+                total += own.T @ own
+        yield rows_of(np.arange(size), total)
+
+    def added(batches):
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            rows = batch.column("row").flatten().to_numpy().reshape(len(batch), size)
+            for at, row in zip(batch.column("at").to_pylist(), rows):
+                total[at] = total[at] + row if at in total else row.copy()
+        if total:
+            yield rows_of(np.array(list(total)), np.stack(list(total.values())))
+
+    kind = "at long, row array<double>"
+    return vectors.select("vector").mapInArrow(multiplied, kind).repartition("at").mapInArrow(added, kind)
+
+
 def top_products(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` greatest inner products of every query with all other vectors.
 
@@ -119,15 +149,9 @@ def top_products(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k:
     if not longest.num_rows or not size:
         return ranked(found, k)
 
-    def squares(batches):
-        for batch in batches:
-            own = unpacked(batch.column("vector")).astype(np.float64)
-            if len(own):
-                yield pa.RecordBatch.from_arrays([pa.array([(own.T @ own).tobytes()])], names=["squares"])
-
     total = np.zeros((size, size))
-    for row in vectors.select("vector").mapInArrow(squares, "squares binary").toLocalIterator():
-        total += np.frombuffer(row[0]).reshape(size, size)  # one small matrix for each batch
+    for at, row in squares(vectors, size).collect():
+        total[at] = row
     axes = np.linalg.svd(total)[0]
     head = unpacked(longest.column("vector").combine_chunks()), longest.column("vec_id").to_numpy()
     for block in range(queries.agg(F.coalesce(F.max("block"), F.lit(-1))).first()[0] + 1):

@@ -176,6 +176,14 @@ def test_top_products(spark):
     assert top_k.top_products(spark, table.limit(0), table, 5).collect() == []
 
 
+def test_squares_are_summed_to_one_matrix(spark):
+    vectors = np.random.default_rng(4).integers(-50, 50, (500, 6))
+    table = spark.createDataFrame([(v.tolist(),) for v in vectors], "vector array<long>").repartition(9)
+    rows = sorted(top_k.squares(table, 6).collect())
+    assert [row.at for row in rows] == list(range(6))
+    assert np.array_equal([row.row for row in rows], vectors.T @ vectors)
+
+
 def test_mixing_reaches_targets(spark):
     texts = ["w " * (1 + i % 7) for i in range(900)] + [None, ""]
     docs = frame(spark, texts).withColumn("source", F.when(F.col("doc_id") % 10 == 0, "a").when(F.col("doc_id") % 3 > 0, "b"))
