@@ -1,14 +1,12 @@
 """Remove passages of words that occur more than once in a corpus.
 
-Repeated passages are the deep inner nodes of the corpus's suffix tree: a node
-at least ``length`` words down stands for a word sequence with two or more
-places.  The tree is built in parts.  Suffixes that begin with the same words
+A passage repeats where two suffixes of the corpus begin with the same
+``length`` words.  Suffixes are compared in parts.  Those that begin with the same words
 go to the same part; the number of words is as small as keeps a part within
 ``group_size`` suffixes, so frequent beginnings are split by longer prefixes.
-Each part is sorted, and the depth at which neighbours part gives its inner
-nodes.
+Each part is sorted by the hashes of these beginnings, and neighbours are compared.
 
-Only suffixes that can lie under a deep node are carried along: passages that
+Only suffixes that can repeat are carried along: passages that
 are copied as a whole are counted before (see ``repeats``) and send one copy,
 and text that begins like no other sends none.
 """
