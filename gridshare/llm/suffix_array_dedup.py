@@ -1,8 +1,8 @@
 """Remove long byte strings that occur more than once in a corpus.
 
 The corpus is indexed by a logarithmic family of suffix arrays.  A batch of
-documents gets an array of its own; the array is merge-scanned against the
-arrays already there, which finds the suffixes that share a long beginning;
+documents gets an array of its own; it is grouped by hash with the arrays
+already there, which finds the suffixes that share a long beginning;
 then arrays of equal size merge, so that n batches leave at most log2(n)
 arrays and each suffix is rewritten at most log2(n) times.
 
