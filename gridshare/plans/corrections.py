@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridshare.session import checkpoint_dir
+from gridshare.sources.published import PublishedTable
 from gridshare.sources.tables import PBP_SCHEMA, Tables, conform
 
 PLAY_KEY = ["game_id", "play_id"]
@@ -34,27 +34,21 @@ def upsert_pbp_corrections(spark: SparkSession, root: str) -> DataFrame:
     return latest_versions(Tables(spark, root).pbp)
 
 
-def merge_into(spark: SparkSession, target_path: str, incoming: DataFrame,
-               exists: bool = True) -> DataFrame:
+def current_plays(spark: SparkSession, path: str) -> PublishedTable:
+    """The table of current plays at ``path``, in folders by season, then week."""
+    return PublishedTable(spark, path, PBP_SCHEMA, ["season", "week"])
+
+
+def merge_into(spark: SparkSession, target_path: str, incoming: DataFrame) -> None:
     """Merge ``incoming`` play rows into the current table at ``target_path``.
 
-    The target is Parquet partitioned by season, then week (a play's season and
-    week are those of its game, so a play never changes partition).  Only the
-    weeks touched by the batch are read and rewritten (dynamic partition
-    overwrite); the merged weeks are checkpointed to the shared checkpoint
-    folder first, so the rewrite never reads the files it replaces and
-    survives lost executors.  Returns the merged rows of the touched weeks.
+    A play's season and week are those of its game, so a play never changes
+    partition: only the weeks that the batch touches are read and written anew.
+    They take the place of the old ones in one step, so that a merge that fails
+    leaves the table as it was.
     """
     incoming = conform(incoming, PBP_SCHEMA)
-    if exists:
-        touched = incoming.select("season", "week").distinct()
-        current = (spark.read.schema(PBP_SCHEMA).parquet(target_path)
-                   .join(F.broadcast(touched), ["season", "week"], "left_semi"))
-        combined = current.unionByName(incoming)
-    else:
-        combined = incoming
-    checkpoint_dir(spark)
-    merged = latest_versions(combined).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season", "week").parquet(target_path))
-    return merged
+    table = current_plays(spark, target_path)
+    touched = F.broadcast(incoming.select("season", "week").distinct())
+    current = table.read().join(touched, ["season", "week"], "left_semi").select(PBP_SCHEMA.names)
+    table.publish(latest_versions(current.unionByName(incoming)))

@@ -18,7 +18,6 @@ full build reads each input once instead of once per metric.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from gridshare.functions.teams import league_code
 from gridshare.operators.joins import key_multiplicity
 from gridshare.operators.shares import category_share
 from gridshare.plans.catalogue import FEED, METRICS, PBP, STORED, Metric, metric
-from gridshare.session import staged
+from gridshare.sources.published import PublishedTable
 from gridshare.sources.tables import Tables
 
 SHARE_COLUMNS = ["seas", "team", "opp", "week", "category", "plays", "rate", "metric_type"]
@@ -166,24 +165,24 @@ def eligible_play_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- storage
 
+def stored_shares(spark: SparkSession, path: str) -> PublishedTable:
+    """The share tables stored at ``path``: folders by season, then by metric."""
+    return PublishedTable(spark, path, SHARE_SCHEMA, ["seas"], ["metric_type"])
+
+
 def store_share_tables(shares: DataFrame, path: str, seasons: Sequence[int] | None = None) -> None:
-    """Write share rows as Parquet partitioned by ``seas`` then ``metric_type``.
+    """Store share rows, to take the place of all seasons or of the listed ones.
 
-    Without ``seasons`` the whole dataset at ``path`` is replaced.  With
-    ``seasons`` each listed season's folder is replaced as a whole, so a metric
-    that became empty in that season loses its old rows, while other seasons'
-    folders are untouched.  The rows are computed in full first, so a failure
-    there leaves the stored tables as they were.
+    A listed season is replaced as a whole, so a metric that became empty in it
+    loses its old rows; other seasons stay untouched.  All changes show at
+    once, after the last file is written: a failure leaves the stored tables
+    as they were.
     """
-    shares = staged(shares.sparkSession, shares)
+    table = stored_shares(shares.sparkSession, path)
     if seasons is None:
-        (shares.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("seas", "metric_type").parquet(path))
-        return
-    for season in seasons:
-        (shares.where(F.col("seas") == season).drop("seas")
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("metric_type").parquet(os.path.join(path, f"seas={int(season)}")))
+        table.publish(shares, replaced=None)
+    else:
+        table.publish(shares.where(F.col("seas").isin(*seasons)), [table.part(season) for season in seasons])
 
 
 def read_share_tables(spark: SparkSession, path: str, metric_type: str | None = None) -> DataFrame:
@@ -191,7 +190,7 @@ def read_share_tables(spark: SparkSession, path: str, metric_type: str | None =
 
     Filtering on ``metric_type`` prunes to that metric's partition folders.
     """
-    df = spark.read.schema(SHARE_SCHEMA).parquet(path).select(*SHARE_COLUMNS)
+    df = stored_shares(spark, path).read()
     if metric_type is not None:
         df = df.where(F.col("metric_type") == metric_type)
     return df

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from gridshare.operators.shares import category_share
 from gridshare.plans.catalogue import STORED_PBP
-from gridshare.plans.corrections import merge_into
-from gridshare.plans.shares import SHARE_COLUMNS, eligible_rows, pbp_plays
-from gridshare.session import checkpoint_dir
+from gridshare.plans.corrections import current_plays, merge_into
+from gridshare.plans.shares import SHARE_COLUMNS, SHARE_SCHEMA, eligible_rows, pbp_plays
+from gridshare.sources.published import PublishedTable
 from gridshare.sources.tables import PBP_SCHEMA
-from gridshare.streaming.sources import state_path, stream_table, table_exists
+from gridshare.streaming.sources import state_path, stream_table
 
 COUNT_KEYS = ["metric_type", "seas", "team", "opp", "week", "category", "side"]
+STREAM_SCHEMA = f"{SHARE_SCHEMA}, side string"
 
 
 def run_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -28,8 +29,7 @@ def run_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint:
     restart changes nothing.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        merge_into(session, target, batch, exists=table_exists(session, target))
+        merge_into(batch.sparkSession, target, batch)
 
     query = (stream_table(spark, source, PBP_SCHEMA, max_files_per_trigger).writeStream
              .foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
@@ -42,48 +42,39 @@ def stream_pbp_upsert(spark: SparkSession, root: str) -> DataFrame:
     source = os.path.join(root, "pbp.parquet")
     target = state_path(spark, "pbp_current", source, "table")
     run_upsert_stream(spark, source, target, state_path(spark, "pbp_current", source, "checkpoint"))
-    return (spark.read.schema(PBP_SCHEMA).parquet(target)
+    return (current_plays(spark, target).read()
             .select("game_id", "play_id", "season", "week", "posteam", "epa", "yards_gained",
                     "updated_at"))
 
 
-def run_share_stream(spark: SparkSession, source: str, counts: str, shares: str,
-                     checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+def stream_shares(spark: SparkSession, path: str) -> PublishedTable:
+    """The share tables that a stream keeps at ``path``, in folders by season, then week."""
+    return PublishedTable(spark, path, STREAM_SCHEMA, ["seas", "week"])
+
+
+def run_share_stream(spark: SparkSession, source: str, shares: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> None:
     """Keep the play-by-play share tables current as rows stream in.
 
-    State is one partition per (season, week) holding the eligible-row counts
-    of every batch applied so far and the id of the last batch applied.  A
-    batch adds its counts to the weeks it touches, unless a week already
-    records that batch (a replay after a restart), and replaces those weeks'
-    count and share partitions.  Denominator groups lie inside one (season,
-    week), so the recomputed weeks are complete, and the state stays one
-    compacted partition per week however long the stream runs.
+    A batch adds its eligible rows to the stored counts of the weeks it touches
+    and divides them anew.  Denominator groups lie inside one season and week,
+    so these weeks are complete.  Counts, rates and the number of the batch are
+    published in one step: a batch that fails leaves no trace, and one that is
+    replayed after a restart is known by its number and left out.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+        table = stream_shares(batch.sparkSession, shares)
+        applied = table.note()
+        if applied is not None and applied >= batch_id:
+            return
         rows = eligible_rows(pbp_plays(batch), list(STORED_PBP))
         fresh = rows.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("plays"))
-        touched = fresh.select("seas", "week").distinct()
-        if table_exists(session, counts):
-            stored = (session.read.parquet(counts)
-                      .join(F.broadcast(touched), ["seas", "week"], "left_semi"))
-            applied = (stored.where(F.col("last_batch") >= batch_id)
-                       .select("seas", "week").distinct())
-            fresh = fresh.join(F.broadcast(applied), ["seas", "week"], "left_anti")
-            combined = stored.select(*COUNT_KEYS, "plays").unionByName(fresh)
-        else:
-            combined = fresh
-        merged = (combined.groupBy(*COUNT_KEYS).agg(F.sum("plays").alias("plays"))
-                  .withColumn("last_batch", F.lit(batch_id))
-                  .checkpoint(eager=True))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("seas", "week").parquet(counts))
-        weekly = category_share(merged.withColumnRenamed("plays", "n"), COUNT_KEYS,
+        touched = F.broadcast(batch.select(F.col("season").alias("seas"), "week").distinct())
+        stored = table.read().join(touched, ["seas", "week"], "left_semi").select(*COUNT_KEYS, "plays")
+        weekly = category_share(stored.unionByName(fresh).withColumnRenamed("plays", "n"), COUNT_KEYS,
                                 ["metric_type", "seas", "week", "side"], weight="n")
-        (weekly.select(*SHARE_COLUMNS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("seas", "week").parquet(shares))
+        table.publish(weekly, note=batch_id)
 
-    checkpoint_dir(spark)
     query = (stream_table(spark, source, PBP_SCHEMA, max_files_per_trigger).writeStream
              .foreachBatch(update).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -91,15 +82,12 @@ def run_share_stream(spark: SparkSession, source: str, counts: str, shares: str,
 
 
 def read_stream_shares(spark: SparkSession, shares: str) -> DataFrame:
-    df = spark.read.parquet(shares)
-    return df.select(*[F.col(c).cast(t) for c, t in zip(
-        SHARE_COLUMNS, ["int", "string", "string", "int", "string", "bigint", "double", "string"])])
+    return stream_shares(spark, shares).read().select(*SHARE_COLUMNS)
 
 
 def stream_pbp_shares(spark: SparkSession, root: str) -> DataFrame:
     """Keep the play-by-play share tables current as play rows and corrections stream in."""
     source = os.path.join(root, "pbp.parquet")
-    def path(part: str) -> str:
-        return state_path(spark, "pbp_week_shares", source, part)
-    run_share_stream(spark, source, path("counts"), path("shares"), path("checkpoint"))
-    return read_stream_shares(spark, path("shares"))
+    shares = state_path(spark, "pbp_week_shares", source, "shares")
+    run_share_stream(spark, source, shares, state_path(spark, "pbp_week_shares", source, "checkpoint"))
+    return read_stream_shares(spark, shares)

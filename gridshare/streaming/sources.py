@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gridshare.session import job_dir
 
 #: Most input of one micro-batch, so that a first start over a large table goes in steps.
 BATCH_BYTES = 64 << 30
@@ -37,12 +40,18 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
 
 def state_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     """Stable folder of a streaming job's state for one source, below the
-    shared checkpoint folder, so that a restart resumes where it stopped."""
-    import hashlib
+    shared checkpoint folder, so that a restart resumes where it stopped.
 
-    from gridshare.session import job_dir
-    digest = hashlib.sha1(_located(spark, source)[1].toString().encode()).hexdigest()[:12]
-    return job_dir(spark, "streams", job, digest, *parts)
+    A folder grows by new files, which a restart adds to the state.  A single
+    file can only be replaced, which its size and time tell; its stream then
+    starts anew.
+    """
+    files, place = _located(spark, source)
+    status = files.getFileStatus(place)
+    identity = place.toString()
+    if not status.isDirectory():
+        identity += f" {status.getLen()} {status.getModificationTime()}"
+    return job_dir(spark, "streams", job, hashlib.sha1(identity.encode()).hexdigest()[:12], *parts)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -49,10 +49,10 @@ def test_merge_is_idempotent_and_keeps_newest(spark, data_dir, scratch):
     older = pbp.where(F.col("updated_at") < F.lit("2024-01-01").cast("timestamp_ntz"))
     expected = corrections.latest_versions(pbp)
     cols = expected.columns
-    corrections.merge_into(spark, target, pbp, exists=False)
-    first = spark.read.parquet(target).select(cols)
+    corrections.merge_into(spark, target, pbp)
+    first = corrections.current_plays(spark, target).read().select(cols)
     assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
     # Merging older versions again must change nothing.
     corrections.merge_into(spark, target, older)
-    again = spark.read.parquet(target).select(cols)
+    again = corrections.current_plays(spark, target).read().select(cols)
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0

@@ -74,7 +74,7 @@ def test_reports_from_stored_shares(spark, data_dir, scratch):
     assert same(reports.chart_series_of(one, tables.teams, "Downs", 1, 9),
                 reports.chart_series(spark, root, "Downs", 1, 9).where(
                     (F.col("team") == some.team) & (F.col("seas") == some.seas)))
-    read = {name.split("/shares/")[1].rsplit("/", 1)[0] for name in one.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}
+    read = {name.split("/build=")[1].split("/", 1)[1].rsplit("/", 1)[0] for name in one.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}
     assert read == {f"seas={some.seas}/metric_type=Downs"}
     filters = one._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1].split("]")[0]
     assert "metric_type" in filters and "seas" in filters

@@ -2,6 +2,7 @@
 
 import json
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from gridshare.plans import analytics
 from gridshare.plans.feeds import complete_objects, read_text_snapshot, typed_field, write_text_snapshot
 from gridshare.plans.shares import SHARE_COLUMNS, read_share_tables, store_share_tables
 from gridshare.sources.feed_pages import object_fields, with_validity
+from gridshare.sources.published import ConcurrentPublication, PublishedTable
 from gridshare.streaming.feed import read_stream_objects, run_feed_stream
 
 SHARES = "seas int, team string, opp string, week int, category string, plays long, rate double, metric_type string"
@@ -30,6 +32,40 @@ def test_failed_computation_leaves_stored_shares(spark, scratch):
         [tuple(r) for r in good.collect()]
 
 
+@pytest.mark.parametrize("seasons", [None, [2024]])
+def test_failed_last_step_leaves_stored_shares(spark, scratch, monkeypatch, seasons):
+    """All new files are written, but the job ends before the table is published."""
+    path = tempfile.mkdtemp(prefix="unpublished-", dir=scratch)
+    good = shares(spark, (2024, "KC", "LV", 1, "a", 3, 1.0, "M"), (2023, "KC", "LV", 1, "a", 5, 1.0, "N"))
+    store_share_tables(good, path)
+
+    def stopped(*_):
+        raise OSError("made up")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="made up"):
+        broken.setattr(PublishedTable, "_announce", stopped)
+        store_share_tables(good.withColumn("plays", F.lit(9)), path, seasons)
+    assert sorted(r.plays for r in read_share_tables(spark, path).collect()) == [3, 5]
+    # The same job, started again, replaces them.
+    store_share_tables(good.withColumn("plays", F.lit(9)), path, seasons)
+    assert sorted(r.plays for r in read_share_tables(spark, path).collect()) == ([9, 9] if seasons is None else [5, 9])
+
+
+def test_published_table_keeps_versions_and_notices_other_writers(spark, scratch):
+    table = PublishedTable(spark, tempfile.mkdtemp(prefix="versions-", dir=scratch), "a int, b string, c int", ["a"], ["b"])
+    assert table.read().collect() == [] and table.note() is None
+    rows = spark.createDataFrame([(1, "x/y", 1), (1, "z", 2), (2, "x", 3), (None, None, 4)], table.schema)
+    table.publish(rows, replaced=None)
+    table.publish(rows.where("a = 1 AND c = 1"), [table.part(2), table.part(None)], note={"step": 2})
+    assert [tuple(r) for r in table.read().collect()] == [(1, "x/y", 1)] and table.note() == {"step": 2}
+    assert table.read(version=1).count() == 4
+    table.publish(rows.limit(0))
+    assert table.read().count() == 1 and table.versions() == [1, 2, 3]
+    with pytest.raises(ConcurrentPublication):
+        table._announce(3, {})
+    assert table.read().count() == 1
+
+
 def test_missing_season_and_week_have_no_history(spark):
     rows = shares(spark, (None, "KC", "LV", None, "a", 3, 1.0, "M"), (2024, "KC", "LV", 1, "a", 2, 1.0, "M"))
     rolled = analytics.rolling_shares_of(rows).collect()
