@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridshare.sources.feed_pages import (PAGED_FEEDS, UNPAGED_FEEDS, accepted_pages,
-                                          page_objects, resume_offsets, run_states)
+                                          page_objects, resume_offsets, run_states, with_bodies)
 from gridshare.sources.tables import Tables
 
 OBJECT_COLUMNS = ["run_id", "feed", "season", "start", "position", "fields"]
@@ -37,8 +37,8 @@ def complete_objects(feed_pages: DataFrame, runs: DataFrame | None = None) -> Da
                 .select("run_id"))
     if runs is not None:
         complete = complete.join(runs.select("run_id"), "run_id", "left_semi")
-    pages = accepted.join(complete, "run_id", "left_semi")
-    return page_objects(pages).select(*OBJECT_COLUMNS)
+    pages = accepted.where("valid AND objects > 0").join(complete, "run_id", "left_semi")
+    return page_objects(with_bodies(pages, feed_pages)).select(*OBJECT_COLUMNS)
 
 
 def ingest_feed_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -56,8 +56,8 @@ def quarantined_runs(feed_pages: DataFrame) -> DataFrame:
 def document_objects(feed_pages: DataFrame) -> DataFrame:
     """Objects of the valid accepted offset-0 page of every unpaged run."""
     pages = accepted_pages(feed_pages).where(F.col("feed").isin(*UNPAGED_FEEDS)
-                                             & (F.col("start") == 0))
-    return page_objects(pages).select("run_id", "feed", "season", "position", "fields")
+                                             & (F.col("start") == 0) & F.col("valid"))
+    return page_objects(with_bodies(pages, feed_pages)).select("run_id", "feed", "season", "position", "fields")
 
 
 def unusable_documents(feed_pages: DataFrame) -> DataFrame:

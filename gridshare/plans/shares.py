@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshare.functions.teams import league_code
-from gridshare.operators.joins import key_multiplicity
+from gridshare.operators.joins import key_multiplicity, null_safe_left_join
 from gridshare.operators.shares import category_share
 from gridshare.plans.catalogue import FEED, METRICS, PBP, STORED, Metric, metric
 from gridshare.sources.published import PublishedTable
@@ -58,27 +58,23 @@ def recode_charts(charts: DataFrame) -> DataFrame:
             .withColumn("def", league_code(F.col("def"))))
 
 
-def feed_plays(charts: DataFrame, plays: DataFrame, games: DataFrame) -> DataFrame:
+def feed_plays(charts: DataFrame, plays: DataFrame, games: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Charted snaps with both teams present, weighted by their feed join fan-out.
 
     ``weight`` = (matching feed plays, or 1) × (matching game listings, or 1);
     ``seas`` and ``week`` come from the game listing, NULL when it is missing.
-    Repeated game listings are copies, so their season and week agree.
+    ``per`` names columns that all three tables have and that keep rows apart,
+    such as the season that a feed was asked for.
     """
     snaps = (recode_charts(charts)
              .where(F.col("off").isNotNull() & F.col("def").isNotNull())
-             .select("gid", "pid", "off", "def", *FEED_ATTRIBUTES))
-    play_keys = (key_multiplicity(plays, ["gid", "pid"], "_plays")
-                 .withColumnRenamed("gid", "_p_gid").withColumnRenamed("pid", "_p_pid"))
-    game_keys = (games.groupBy(F.col("gid").alias("_g_gid"))
-                 .agg(F.count(F.lit(1)).alias("_games"), F.max("seas").alias("seas"),
-                      F.max("week").alias("week")))
-    joined = (snaps
-              .join(play_keys, (F.col("gid") == F.col("_p_gid"))
-                    & F.col("pid").eqNullSafe(F.col("_p_pid")), "left")
-              .join(game_keys, F.col("gid") == F.col("_g_gid"), "left"))
+             .select(*per, "gid", "pid", "off", "def", *FEED_ATTRIBUTES))
+    play_keys = key_multiplicity(plays, [*per, "gid", "pid"], "_plays")
+    game_keys = key_multiplicity(games, [*per, "gid", "seas", "week"], "_games")
+    joined = null_safe_left_join(null_safe_left_join(snaps, play_keys, [*per, "gid", "pid"]),
+                                 game_keys, [*per, "gid"])
     weight = F.coalesce(F.col("_plays"), F.lit(1)) * F.coalesce(F.col("_games"), F.lit(1))
-    return joined.select("seas", "week", "gid", "pid", "off", "def", *FEED_ATTRIBUTES,
+    return joined.select(*per, "seas", "week", "gid", "pid", "off", "def", *FEED_ATTRIBUTES,
                          weight.cast("long").alias(WEIGHT))
 
 
@@ -122,13 +118,13 @@ def eligible_rows(base: DataFrame, metrics: Sequence[Metric], extra: Sequence[st
             .drop("_eligible"))
 
 
-def family_shares(base: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """Share rows of ``metrics`` (one source family) over ``base``."""
-    rows = eligible_rows(base, metrics)
+def family_shares(base: DataFrame, metrics: Sequence[Metric], per: Sequence[str] = ()) -> DataFrame:
+    """Share rows of ``metrics`` (one source family) over ``base``, for each value of ``per`` alone."""
+    rows = eligible_rows(base, metrics, per)
     weight = _weight(metrics[0].source)
-    shares = category_share(rows, ["metric_type", *SHARE_KEYS, "side"],
-                            ["metric_type", "seas", "week", "side"], weight=weight)
-    return shares.select(*SHARE_COLUMNS)
+    shares = category_share(rows, [*per, "metric_type", *SHARE_KEYS, "side"],
+                            [*per, "metric_type", "seas", "week", "side"], weight=weight)
+    return shares.select(*per, *SHARE_COLUMNS)
 
 
 def metric_shares(t: Tables, m: Metric | str) -> DataFrame:

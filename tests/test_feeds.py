@@ -164,7 +164,7 @@ def test_reporting_of_unusable_runs(spark, root):
 def test_resumed_run_lands_the_same_rows(spark, data_dir, scratch):
     import tempfile
     from pyspark.sql import functions as F
-    from gridshare.sources.feed_pages import accepted_pages, page_objects, resume_offsets
+    from gridshare.sources.feed_pages import accepted_pages, page_objects, resume_offsets, with_bodies
     root = os.path.join(data_dir, "sf0.01")
     pages = spark.read.parquet(os.path.join(root, "feed_pages.parquet"))
     full = feeds.complete_objects(pages)
@@ -172,7 +172,7 @@ def test_resumed_run_lands_the_same_rows(spark, data_dir, scratch):
     cut = pages.where(F.col("start") < 1000)
     resume = resume_offsets(cut)
     landed = tempfile.mkdtemp(prefix="landed-", dir=scratch)
-    first = page_objects(accepted_pages(cut)).select(*feeds.OBJECT_COLUMNS)
+    first = page_objects(with_bodies(accepted_pages(cut), cut)).select(*feeds.OBJECT_COLUMNS)
     feeds.land_objects(first.join(full.select("run_id").distinct(), "run_id", "left_semi"), landed)
     feeds.append_resumed_pages(full, resume, landed)
     got = spark.read.parquet(landed).select(*feeds.OBJECT_COLUMNS)
