@@ -10,6 +10,8 @@ tables without touching the plays.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from gridshare.functions.labels import (chart_title, game_result, label_size, pe
                                         result_color, score_text)
 from gridshare.functions.palette import DEFAULT_COLOR, palette_frame
 from gridshare.operators.shares import exact_sum
-from gridshare.plans.catalogue import STORED, metric
+from gridshare.plans.catalogue import STORED, Metric, metric
 from gridshare.plans.shares import SHARE_COLUMNS, metric_shares, read_share_tables, share_tables
 from gridshare.sources.tables import Tables
 
@@ -172,17 +174,19 @@ def default_report(spark: SparkSession, root: str, team: str = DEFAULT_TEAM,
                          "score_text")
 
 
-def category_rank(m, partition: list[str]) -> Column:
+def category_rank(metrics: Sequence[Metric], partition: list[str]) -> Column:
     """Display rank of each category within a report (rows already carry total_rate).
 
     Ordinal metrics use their fixed level order, highest bin first; others sort
     by total weekly rate descending with ties by label.  NULL is always last.
     """
-    if m.levels:
-        position = F.array_position(F.array(*[F.lit(v) for v in m.levels]), F.col("category"))
-        order = [F.col("category").isNull(), position, F.col("category")]
-    else:
-        order = [F.col("category").isNull(), F.col("total_rate").desc(), F.col("category")]
+    def levels(m: Metric) -> Column:
+        return F.array_position(F.array(*[F.lit(v) for v in m.levels]), F.col("category"))
+
+    position = F.coalesce(F.lit(None).cast("long"), *[
+        F.when(F.col("metric_type") == m.name, levels(m)) for m in metrics if m.levels])
+    total = F.when(position.isNull(), F.col("total_rate"))
+    order = [F.col("category").isNull(), position, total.desc(), F.col("category")]
     return F.dense_rank().over(Window.partitionBy(*partition).orderBy(*order))
 
 
@@ -195,7 +199,7 @@ def ordered_categories(rows: DataFrame, metric_name: str) -> DataFrame:
     mean_order = Window.partitionBy(*REPORT_KEYS).orderBy(
         F.col("category").isNull(), F.col("avg_rate"), F.col("category"))
     return per_category.select(*REPORT_KEYS, "category", "avg_rate", "total_rate",
-                               category_rank(m, REPORT_KEYS).alias("category_rank"),
+                               category_rank([m], REPORT_KEYS).alias("category_rank"),
                                F.dense_rank().over(mean_order).alias("mean_rank"))
 
 
@@ -209,11 +213,15 @@ def category_order(spark: SparkSession, root: str, metric_name: str = DEFAULT_ME
 
 def chart_series_of(rows: DataFrame, teams: DataFrame, metric_name: str, lo: int,
                     hi: int) -> DataFrame:
+    """Bar segments of one metric."""
+    return stacked_segments(rows, teams, [metric(metric_name)], lo, hi)
+
+
+def stacked_segments(rows: DataFrame, teams: DataFrame, metrics: Sequence[Metric], lo: int, hi: int) -> DataFrame:
     """Bar segments: rank, stack bounds, label, label size and opponent colour."""
-    m = metric(metric_name)
     total = exact_sum("rate", Window.partitionBy(*REPORT_KEYS, "category"))
     ranked = rows.withColumn("total_rate", total)
-    ranked = ranked.withColumn("category_rank", category_rank(m, REPORT_KEYS))
+    ranked = ranked.withColumn("category_rank", category_rank(metrics, REPORT_KEYS))
     stack = (Window.partitionBy(*REPORT_KEYS, "week")
              .orderBy(F.col("category_rank").desc(), F.col("opp").asc_nulls_last())
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))

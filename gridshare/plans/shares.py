@@ -44,12 +44,12 @@ FEED_ATTRIBUTES = ["type", "concept", "shell", "rte", "ttp", "ttpr", "pap", "qbp
                    "box", "qb_pos"]
 
 
-def pbp_plays(pbp: DataFrame) -> DataFrame:
-    """Play-by-play rows eligible for any metric, in the family's column names."""
+def pbp_plays(pbp: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Play-by-play rows eligible for any metric, in the family's column names, with ``extra`` columns."""
     return (pbp.where(F.col("epa").isNotNull() & F.col("down").isNotNull())
             .select(F.col("season").alias("seas"), "week",
                     F.col("posteam").alias("off"), F.col("defteam").alias("def"),
-                    *[F.col(f"`{n}`") for n in PBP_ATTRIBUTES]))
+                    *[F.col(f"`{n}`") for n in [*PBP_ATTRIBUTES, *extra]]))
 
 
 def recode_charts(charts: DataFrame) -> DataFrame:

@@ -46,6 +46,8 @@ GAMES_SCHEMA = _schema(
     ("gid", L), ("seas", I), ("week", I), ("home", S), ("away", S), ("kickoff", TS),
 )
 
+GAME_LINKS_SCHEMA = _schema(("gid", L), ("game_id", S))
+
 SCHEDULE_SCHEMA = _schema(
     ("game_id", S), ("season", I), ("game_type", S), ("week", I), ("gameday", T.DateType()),
     ("gametime", S), ("away_team", S), ("away_score", I), ("home_team", S),
@@ -67,6 +69,7 @@ SCHEMAS = {
     "charts": CHARTS_SCHEMA,
     "plays": PLAYS_SCHEMA,
     "games": GAMES_SCHEMA,
+    "game_links": GAME_LINKS_SCHEMA,
     "schedule": SCHEDULE_SCHEMA,
     "teams": TEAMS_SCHEMA,
     "feed_pages": FEED_PAGES_SCHEMA,

@@ -10,7 +10,7 @@ import pandas as pd
 
 from gridshare.plans.statements import SQL_DIR, statement
 
-TABLES = ("pbp", "charts", "plays", "games", "schedule", "teams", "feed_pages")
+TABLES = ("pbp", "charts", "plays", "games", "game_links", "schedule", "teams", "feed_pages")
 
 
 def duckdb_query(root: str, sql: str) -> pd.DataFrame:
