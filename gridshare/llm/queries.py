@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridshare.llm import (fingerprints, language, mixing, packing, quality, simhash_dedup, substring_dedup,
-                           suffix_array_dedup, top_k, toxicity)
+from gridshare.llm import (collocations, divergence, fingerprints, language, line_labels, mixing, packing, quality,
+                           simhash_dedup, substring_dedup, suffix_array_dedup, top_k, toxicity)
 from gridshare.llm.features import is_part
 from gridshare.sources.tables import read_table
 
@@ -83,3 +83,20 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """Words that every document gives to a mix of one and a half times the corpus."""
     mix = mixing.mix_sources(spark, read_table(spark, root, "documents"), [5, 2, 1], 1.5, 2)
     return mix.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words are most bound to each other."""
+    return collocations.mine_phrases(spark, read_table(spark, root, "documents"))
+
+
+def judge_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Counts for quality rules, and whether most lines of a document are content."""
+    documents, labels = (read_table(spark, root, name) for name in ("documents", "labels"))
+    return (line_labels.judge_documents(line_labels.fit_line_field(documents, labels), documents)
+            .select("row.doc_id", *line_labels.RULES, "base_failed", "kept", "content"))
+
+
+def audit_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ, and in which terms."""
+    return divergence.audit_sources(spark, read_table(spark, root, "documents"))
