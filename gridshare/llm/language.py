@@ -25,8 +25,6 @@ UNKNOWN = "und"
 #: Text lengths for which limits are learned, in different trigrams: a text
 #: that repeats a few words says no more about its language than these words.
 LENGTHS = 2 ** np.arange(10)
-#: Trigrams that are taken from a sample to learn them.
-BEGINNING = 2048
 #: Samples that a language needs at a length for a limit of its own.
 ENOUGH = 20
 
@@ -62,16 +60,24 @@ class LanguageModel:
         return self.reach[language, low] * (1 - place + low) + self.reach[language, high] * (place - low)
 
 
+def first_places(grams: np.ndarray) -> np.ndarray:
+    """Where each different trigram occurs first, in ascending order."""
+    return np.sort(np.unique(grams, return_index=True)[1])
+
+
 def _counts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Trigram counts of every text, followed by its first trigrams in order."""
+    """Trigram counts of every text, followed by its trigrams in order, up to the
+    last of ``LENGTHS`` different ones or to its end."""
     for column in columns:
         out = []
         for part in slices(column):
-            counts = np.minimum(gram_counts(*part, LETTERS), 65535).astype(np.uint16)
+            counts = gram_counts(*part, LETTERS).astype(np.uint32)
             grams, doc = hashed_grams(*part, LETTERS)
             edges = np.searchsorted(doc, np.arange(len(counts) + 1))
-            out += [row.tobytes() + grams[low:min(high, low + BEGINNING)].astype(np.uint16).tobytes()
-                    for row, low, high in zip(counts, edges[:-1], edges[1:])]
+            for row, low, high in zip(counts, edges[:-1], edges[1:]):
+                new = first_places(grams[low:high])
+                end = new[LENGTHS[-1] - 1] + 1 if len(new) >= LENGTHS[-1] else high - low
+                out.append(row.tobytes() + grams[low:low + end].astype(np.uint16).tobytes())
         yield pa.array(out, pa.binary())
 
 
@@ -91,7 +97,7 @@ def held_out_cosines(model: LanguageModel, counts: np.ndarray, grams: list[np.nd
     Each half of the samples is compared with centroids of the other half.
     """
     found = [[np.zeros(0, np.float32)] for _ in LENGTHS]
-    new = [np.sort(np.unique(row, return_index=True)[1]) for row in grams]  # where a trigram occurs first
+    new = [first_places(row) for row in grams]
     for half in (0, 1) if len(counts) > 1 else ():
         others = clustered(model.vectors(counts[1 - half::2]), centroids).T
         for length, cosines in zip(LENGTHS, found):
@@ -131,8 +137,8 @@ def fit_languages(documents: DataFrame, rows: int = 800, centroids: int = 3, sla
     if not found:
         return LanguageModel([UNKNOWN], np.ones(GRAMS, np.float32), np.zeros((GRAMS, 1), np.float32), np.zeros(1, int),
                              np.zeros((1, len(LENGTHS))))
-    counts = np.stack([np.frombuffer(row, np.uint16, GRAMS) for row, _ in found])
-    grams = [np.frombuffer(row, np.uint16, offset=2 * GRAMS) for row, _ in found]
+    counts = np.stack([np.frombuffer(row, np.uint32, GRAMS) for row, _ in found])
+    grams = [np.frombuffer(row, np.uint16, offset=4 * GRAMS) for row, _ in found]
     labels = np.array([label for _, label in found])
     first = np.array([i == 0 or found[i] != found[i - 1] for i in range(len(found))])
     names = sorted(set(labels))

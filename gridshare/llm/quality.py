@@ -34,7 +34,7 @@ def term_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _terms(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for column in columns:
         yield pa.array([row.tobytes() for part in slices(column)
-                        for row in np.minimum(term_counts(*part), 65535).astype(np.uint16)], pa.binary())
+                        for row in term_counts(*part).astype(np.uint32)], pa.binary())
 
 
 @dataclass
@@ -71,16 +71,17 @@ def main_axes(x: np.ndarray, count: int, rounds: int = 3) -> np.ndarray:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = 2000, axes: int = 64,
-                neighbours: int = 25) -> QualityModel:
+                neighbours: int = 25) -> QualityModel | None:
     """Learn from up to ``rows`` labelled documents of each value of ``labels.quality``.
 
     The votes of a label are weighted so that they count as often as it
-    occurs in ``labels``.  Labels without a document, or NULL, teach nothing.
+    occurs in ``labels``.  Labels without a document, or NULL, teach nothing; if
+    no others are left, there is no model (None).
     """
     found = learning_rows(documents, sampled(labels, "quality", rows), "binary", _terms)
     if not found:
-        raise ValueError("no labelled document to learn from")
-    counts = np.stack([np.frombuffer(row, np.uint16) for row, _ in found])
+        return None
+    counts = np.stack([np.frombuffer(row, np.uint32) for row, _ in found])
     answers = np.array([label for _, label in found], np.float32)
     good, known = labels.agg(F.count_if(F.col("quality") == 1), F.count("quality")).first()
     usual = good / known
@@ -92,11 +93,15 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = 2000, axes:
     return QualityModel(weights, basis, unit_rows(x @ basis), answers, votes, min(neighbours, len(x)), usual)
 
 
-def quality_of(model: QualityModel, text: Column) -> Column:
+def quality_of(model: QualityModel | None, text: Column) -> Column:
     """Score of a text column from 0 to 1, higher where label 1 is likelier.
 
     Texts without a trigram (NULL and empty ones too) get the share of label 1.
+    Without a model, all texts get 0.5.
     """
+    if model is None:
+        return F.lit(0.5)
+
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             parts = [model.scores(*part) for part in slices(column)]
