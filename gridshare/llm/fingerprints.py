@@ -14,12 +14,13 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridshare.executors import ship_by_value
-from gridshare.llm.text import BYTE_VALUES, prefix_sums, span_hash
+from gridshare.llm.text import BLOCK, BYTE_VALUES, prefix_sums, span_hash
 
 #: Bytes that a gear hash reaches back.
 REACH = 16
@@ -134,7 +135,7 @@ def with_following(spark: SparkSession, documents: DataFrame) -> DataFrame:
                        & (docs["place.text_key"] == guests["guest_key"]))
     rows = (dealt(docs).withColumn("guest", F.lit(False))
             .unionByName(guests.select("doc_id", "text", "place", "part", F.lit(True).alias("guest"))))
-    return (rows.repartition(parts, "part").sortWithinPartitions("part", "guest", F.desc("place"))
+    return (rows.repartitionById(parts + 1, (-F.col("part")).cast("int")).sortWithinPartitions("part", "guest", F.desc("place"))
             .select("doc_id", "text", "part", "guest"))
 
 
@@ -153,8 +154,12 @@ def fingerprint_documents(spark: SparkSession, documents: DataFrame) -> DataFram
     def compared(batches):
         last = None
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                rows = batch.slice(low, 500).to_pylist()
+            sizes = np.r_[0, np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))]
+            low = 0
+            while low < len(batch):  # about BLOCK bytes of text at a time, one row at least
+                high = min(max(int(np.searchsorted(sizes, sizes[low] + BLOCK, "right")) - 1, low + 1), low + 500)
+                rows = batch.slice(low, high - low).to_pylist()
+                low = high
                 if last is not None:
                     rows.insert(0, last)
                 last = rows[-1]

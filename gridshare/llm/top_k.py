@@ -23,6 +23,8 @@ from gridshare.llm.scratch import Scratch
 #: Queries that are sent to every task at once.
 QUERY_BLOCK = 16_384
 ROWS, HEAD = 2048, 16
+#: Queries that a task compares with ``ROWS`` vectors at once.
+QUERIES = 2048
 
 
 def unpacked(column: pa.Array) -> np.ndarray:
@@ -80,14 +82,16 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
         if not len(active):
             break  # no shorter vector can do better
         head = vectors[rows].astype(np.float64) @ axes
-        bound = turned[active, :HEAD] @ head[:, :HEAD].T + np.outer(rest[active], np.linalg.norm(head[:, HEAD:], axis=1))
-        near = (bound + slack[active, None] >= least[active, None]) & (query_ids[active, None] != ids[rows])
-        some = np.flatnonzero(near.any(axis=1))
-        if len(some):
-            scores = products(queries[active[some]], vectors[rows])
-            query, row = np.nonzero(near[some] & (scores >= least[active[some], None]))
-            if len(query):
-                best.take(active[some][query], scores[query, row], ids[rows][row])
+        tail = np.linalg.norm(head[:, HEAD:], axis=1)
+        for part in np.split(active, range(QUERIES, len(active), QUERIES)):
+            bound = turned[part, :HEAD] @ head[:, :HEAD].T + np.outer(rest[part], tail)
+            near = (bound + slack[part, None] >= least[part, None]) & (query_ids[part, None] != ids[rows])
+            some = np.flatnonzero(near.any(axis=1))
+            if len(some):
+                scores = products(queries[part[some]], vectors[rows])
+                query, row = np.nonzero(near[some] & (scores >= least[part[some], None]))
+                if len(query):
+                    best.take(part[some][query], scores[query, row], ids[rows][row])
     return best
 
 

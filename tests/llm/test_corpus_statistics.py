@@ -1,6 +1,7 @@
 """Phrase mining, line labels and the source audit against brute force, and the
 jobs on whole table folders.  All texts are made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridshare.llm import collocations, divergence, line_labels, queries, words
+from gridshare.llm import collocations, divergence, fingerprints, line_labels, queries, top_k, words
 from gridshare.llm.line_labels import LineField
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -183,3 +184,28 @@ def test_scores_on_held_out_documents(spark, data_dir):
     assert quality.where("predicted = quality").count() >= 0.9 * quality.count() > 0
     found = queries.identify_languages(spark, root).where("held_out AND accepted").join(documents.where("lang IS NOT NULL"), "doc_id")
     assert found.where("lang_pred = lang").count() >= 0.98 * found.count() > 0
+
+
+def test_documents_are_compared_with_edited_copies_and_the_next_one(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("abcdé ", k=draw.randint(0, 900))) for _ in range(120)] + ["", None, "x" * 3_000_000, "x" * 3_000_000]
+    rows = spark.createDataFrame([(7 * i, text, "r") for i, text in enumerate(texts)], "doc_id long, text string, part string")
+    got = {r.doc_id: r for r in fingerprints.fingerprint_documents(spark, rows.repartition(5)).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        text, following, row = text or "", texts[i - 1] or "", got[7 * i]
+        third = len(text) // 3
+        changed = text[:len(text) - third] + following[:third]
+        assert row.n_chars == len(text) and row.edited_sha256 == hashlib.sha256(changed.encode()).hexdigest()
+        assert row.near_edited == 1 or changed != text
+        assert 0 <= row.near_next <= 1 and (row.fingerprint == got[7 * ((i - 1) % len(texts))].fingerprint) >= (text == following)
+
+
+def test_queries_are_searched_in_slices(monkeypatch):
+    monkeypatch.setattr(top_k, "QUERIES", 3)
+    vectors = np.random.default_rng(2).integers(-9, 9, (50, 32))
+    ids = np.arange(50)
+    best = top_k.search(vectors[:11], ids[:11], vectors, ids, np.eye(32), 4)
+    for i in range(11):
+        scores = vectors @ vectors[i]
+        assert list(best.ids[i]) == sorted(set(ids) - {i}, key=lambda j: (-scores[j], j))[:4]
