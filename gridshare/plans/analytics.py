@@ -280,9 +280,11 @@ def weekly_share_rank_of(shares: DataFrame) -> DataFrame:
     shared = weekly.withColumn("share", F.col("plays") / F.sum("plays").over(team_week))
     league_week = Window.partitionBy("metric_type", "seas", "week", "category")
     ranked = shared.withColumn("rank", F.rank().over(league_week.orderBy(F.col("share").desc())))
-    teams = (shared.select("metric_type", "seas", "week", "team").distinct()
-             .groupBy("metric_type", "seas", "week").agg(F.count(F.lit(1)).alias("teams")))
-    out = ranked.join(teams, ["metric_type", "seas", "week"])
+    # One row of each team counts it, so that the teams need no scan of their own.
+    counts = (F.row_number().over(team_week.orderBy("category")) == 1).cast("long")
+    week = Window.partitionBy("metric_type", "seas", "week")
+    out = (ranked.withColumn("counts", counts).withColumn("teams", F.sum("counts").over(week))
+           .where("seas IS NOT NULL AND week IS NOT NULL"))
     return out.select("metric_type", "seas", "week", "category", "team", "share", "rank", "teams")
 
 
