@@ -4,6 +4,10 @@ Commands
   build   ROOT OUT [--seasons 2023 2024]   compute, check and store the share tables
   report  ROOT OUT [--metric M --weeks LO HI --store STORE --team T --season S]
                                            write the chart-ready report tables, from stored shares if given
+  week    ROOT STORE                       the weekly run: quarantine, merge plays, check and publish shares
+  fetch   OUT --season 2024 [--feeds charts plays --run 7 --options transport=files path=DIR]
+                                           fetch feeds page by page; started again, it goes on where it stopped
+  feeds   ROOT OUT [--seasons 2023 2024]   charting share tables from landed feed responses
   ingest  ROOT OUT                         land the objects of complete feed runs
   analytics STORE OUT                      league analytics from the stored share tables
 """
@@ -32,6 +36,19 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("--store")
     report.add_argument("--team")
     report.add_argument("--season", type=int)
+    week = sub.add_parser("week")
+    week.add_argument("root")
+    week.add_argument("store")
+    fetch = sub.add_parser("fetch")
+    fetch.add_argument("out")
+    fetch.add_argument("--season", type=int, required=True)
+    fetch.add_argument("--feeds", nargs="+", default=["charts", "plays", "participation"])
+    fetch.add_argument("--run", type=int, default=0)
+    fetch.add_argument("--options", nargs="*", default=[])
+    feeds = sub.add_parser("feeds")
+    feeds.add_argument("root")
+    feeds.add_argument("out")
+    feeds.add_argument("--seasons", type=int, nargs="*")
     ingest = sub.add_parser("ingest")
     ingest.add_argument("root")
     ingest.add_argument("out")
@@ -83,6 +100,20 @@ def main(argv: list[str] | None = None) -> None:
         for name, df in derived.items():
             (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
              .parquet(os.path.join(args.out, name)))
+    elif args.command == "week":
+        from gridshare.plans.weekly import run_week
+        run_week(spark, args.root, args.store)
+    elif args.command == "fetch":
+        from gridshare.sources.feed_sessions import LiveFeed, land_responses, landed_responses, stopped_runs
+        runs = spark.createDataFrame([(args.run + i, feed, args.season, 0) for i, feed in enumerate(args.feeds)],
+                                     "run_id bigint, feed string, season int, start bigint")
+        service = LiveFeed(**dict(option.split("=", 1) for option in args.options))
+        land_responses(spark, service, runs, args.out, resume_stopped=True)
+        stopped_runs(landed_responses(spark, args.out).read()).show(truncate=False)
+    elif args.command == "feeds":
+        from gridshare.plans.feed_build import run_feed_build
+        from gridshare.sources.tables import Tables
+        run_feed_build(spark, Tables(spark, args.root).feed_pages, args.out, args.seasons).show(truncate=False)
     elif args.command == "ingest":
         from gridshare.plans.feeds import complete_objects, land_objects
         from gridshare.sources.tables import Tables
