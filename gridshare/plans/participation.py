@@ -1,8 +1,9 @@
-"""Who was on the field: snaps of every player from the participation feed."""
+"""Who was on the field: snaps of every player and the personnel of every
+offence, from the participation feed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridshare.plans.feed_build import latest_runs
@@ -54,3 +55,27 @@ def player_directory(feed_pages: DataFrame) -> DataFrame:
 def player_snap_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count every player's offensive and defensive snaps per season, with name and position."""
     return player_snap_counts_of(Tables(spark, root).feed_pages)
+
+
+def personnel_groupings_of(feed_pages: DataFrame) -> DataFrame:
+    """Season share of each offence's snaps by its number of running backs and tight ends.
+
+    A snap is known by its place in the feed.  Its players look up their
+    positions in one join and come together again per snap.
+    """
+    snap = ["run_id", "start", "position"]
+    listed = latest_objects(feed_pages, "participation").select(
+        "season", "team", *snap, F.explode(listed_ids(F.col("offense"))).alias("id"))
+    placed = listed.join(player_directory(feed_pages).select("id", "pos"), "id", "left")
+    lineups = placed.groupBy("season", "team", *snap).agg(
+        F.concat(F.count_if(F.col("pos") == "RB").cast("string"), F.count_if(F.col("pos") == "TE").cast("string")).alias("personnel"),
+        F.max(F.col("pos").isNull()).alias("unplaced"))
+    counts = lineups.groupBy("season", "team", "personnel").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_if("unplaced").alias("unplaced"))
+    rate = F.col("plays") / F.sum("plays").over(Window.partitionBy("season", "team"))
+    return counts.select("season", "team", "personnel", "plays", rate.alias("rate"), "unplaced")
+
+
+def personnel_groupings(spark: SparkSession, root: str) -> DataFrame:
+    """Which personnel each offence puts on the field."""
+    return personnel_groupings_of(Tables(spark, root).feed_pages)

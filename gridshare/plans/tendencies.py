@@ -1,5 +1,6 @@
 """What a team's tendencies tell: when they changed, whether they go with
-winning, and how much they give away before the snap."""
+winning, how much they give away before the snap, and whether the next call
+hangs on the last play."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridshare.plans.analytics import game_level_shares
 from gridshare.plans.catalogue import BY_KEY, FEED, PBP, STORED
+from gridshare.plans.corrections import PLAY_KEY, latest_versions
 from gridshare.plans.reports import REPORT_KEYS, results_of
 from gridshare.plans.shares import WEIGHT, eligible_rows, family_input, share_tables
 from gridshare.sources.tables import Tables
@@ -138,3 +140,36 @@ def play_call_tells(spark: SparkSession, root: str) -> DataFrame:
     return counted[0].unionByName(counted[1]).groupBy("sign", "seas", "team").agg(
         n.alias("plays"), (passes / n).alias("pass_rate"), (blind / n).alias("blind_rate"),
         (told / n).alias("told_rate"), ((told - blind) / n).alias("gain"))
+
+
+def next_call_habits_of(pbp: DataFrame) -> DataFrame:
+    """Pass rate after each kind of last play, next to the rate that down and distance explain.
+
+    Plays are counted per situation and last play first; everything after works
+    on these counts.
+    """
+    current = latest_versions(pbp.select(*PLAY_KEY, "season", "posteam", "down", "ydstogo", "epa", "pass", "rush",
+                                         "yards_gained", "updated_at"))
+    plays = current.where((F.col("pass") + F.col("rush") == 1) & F.col("epa").isNotNull() & F.col("down").isNotNull())
+    call = F.when(F.col("rush") == 1, "Designed Run").otherwise("Dropback")
+    gain = BY_KEY["metric_yards_gained"].category()
+    before = F.lag(F.struct("posteam", call.alias("call"), gain.alias("gain"))).over(
+        Window.partitionBy("game_id").orderBy("play_id"))
+    cell = ["season", "team", "down", "distance"]
+    cells = (plays.select("season", F.col("posteam").alias("team"), "down", "pass",
+                          BY_KEY["metric_yards_to_go"].category().alias("distance"), before.alias("last"))
+             .where("team IS NOT NULL")
+             .withColumn("last", F.when(F.col("last.posteam") == F.col("team"), F.col("last")))
+             .groupBy(*cell, F.col("last").isNotNull().alias("follows"), F.col("last.call").alias("last_call"),
+                      F.col("last.gain").alias("last_gain"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("pass") == 1).alias("passes")))
+    situation = Window.partitionBy(*cell)
+    usual = F.sum("passes").over(situation) / F.sum("n").over(situation)
+    return (cells.withColumn("usual", usual).where("follows").groupBy("season", "team", "last_call", "last_gain")
+            .agg(F.sum("n").alias("plays"), (F.sum("passes") / F.sum("n")).alias("pass_rate"),
+                 (F.sum(F.col("n") * F.col("usual")) / F.sum("n")).alias("expected_rate")))
+
+
+def next_call_habits(spark: SparkSession, root: str) -> DataFrame:
+    """Offences whose next call depends on how their last play went."""
+    return next_call_habits_of(Tables(spark, root).pbp)

@@ -14,6 +14,7 @@ from gridshare.sources.tables import Tables
 from tests.support import assert_same_rows, oracle
 
 JOBS = [(tendencies, "tendency_shifts"), (tendencies, "winning_tendencies"), (tendencies, "play_call_tells"),
+        (tendencies, "next_call_habits"),
         (revisions, "share_revisions"), (coverage, "charting_coverage")]
 
 
