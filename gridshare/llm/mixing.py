@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from gridshare.llm.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Bits of a document's seeded place that name its bucket.
-BUCKET_BITS = 10
+#: Bits of a document's seeded place that name its bucket, and its part of the bucket.
+BUCKET_BITS, PART_BITS = 10, 20
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
@@ -72,15 +72,22 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: list[float],
                           .withColumn("extra", (times - F.col("whole")) * F.col("source_size"))
                           .withColumnRenamed("source", "name"))
     # Documents lie in seeded order.  Those before the place where the words of
-    # their source reach the fraction go in once more; it lies in one bucket.
+    # their source reach the fraction go in once more.  It is looked for in the
+    # buckets, then in the parts of one bucket, then among the rows of one part.
     of_source = F.col("source").eqNullSafe(F.col("name"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
+    turns = "before <= extra AND extra < before + words"
     turning = (counted.withColumn("before", before).join(targets, of_source)
-               .where("before <= extra AND extra < before + words").select("name", "bucket", "before", "extra"))
+               .where(turns).select("name", "bucket", "before", "extra"))
+    part = F.shiftrightunsigned("place", 63 - PART_BITS)
+    parts = (narrow.withColumn("own", bucket).join(turning, of_source & (F.col("own") == F.col("bucket")))
+             .groupBy("name", "before", "extra", part.alias("part")).agg(F.sum("size").alias("words")))
+    within = F.sum("words").over(Window.partitionBy("name").orderBy("part")) - F.col("words")
+    turning = scratch.put(parts.withColumn("before", F.col("before") + within).where(turns).select("name", "part", "before", "extra"))
     reached = F.col("before") + F.sum("size").over(Window.partitionBy("name").orderBy("place")) - F.col("size") / 2
-    ends = (narrow.withColumn("own", bucket).join(turning, of_source & (F.col("own") == F.col("bucket")))
+    ends = (narrow.withColumn("own", part).join(turning, of_source & (F.col("own") == F.col("part")))
             .withColumn("end", F.when(reached <= F.col("extra"), F.col("place"))
-                        .otherwise(F.shiftleft("bucket", 63 - BUCKET_BITS) - 1))
+                        .otherwise(F.shiftleft("part", 63 - PART_BITS) - 1))
             .groupBy(F.col("name").alias("ended")).agg(F.max("end").alias("end")))
     plan = scratch.put(targets.join(ends, F.col("name").eqNullSafe(F.col("ended")), "left"))
     again = F.coalesce(F.col("place") <= F.col("end"), F.lit(False)).cast("int")

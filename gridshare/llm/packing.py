@@ -256,29 +256,27 @@ def pack_documents(spark: SparkSession, documents: DataFrame, tokenizer: str, ca
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = scratch.put(token_pieces(spark, documents, tokenizer, capacity, end_id, with_ids)
                          .withColumn("bucket", F.pmod(F.monotonically_increasing_id(), F.lit(buckets))))
-    counted = pieces.groupBy("length", "bucket").count().collect()  # lengths times buckets at most
-    counts: dict[int, int] = {}
-    base = np.zeros((capacity + 1, buckets), np.int64)
-    for row in sorted(counted):
-        base[row["length"], row["bucket"]] = counts.get(row["length"], 0)
-        counts[row["length"]] = counts.get(row["length"], 0) + row["count"]
+    counted = scratch.put(pieces.groupBy("length", "bucket").agg(F.count(F.lit(1)).alias("n")))
+    counts = {row["length"]: row["n"] for row in counted.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    earlier = F.sum("n").over(Window.partitionBy("length").orderBy("bucket")) - F.col("n")
     plan = np.array(sorted(plan_sequences(counts, capacity)) or np.zeros((0, 4)), np.int64)
     marks = plan[:, 0] << 40 | plan[:, 1]
 
     def placed(batches):
         for batch in batches:
-            length, bucket, number = (batch.column(n).to_numpy() for n in ("length", "bucket", "number"))
-            rank = base[length, bucket] + number - 1
+            length, rank = (batch.column(n).to_numpy() for n in ("length", "rank"))
             at = np.searchsorted(marks, length << 40 | rank, "right") - 1
-            names = [name for name in batch.schema.names if name not in ("bucket", "number")]
+            names = [name for name in batch.schema.names if name != "rank"]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(n) for n in names] + [pa.array(plan[at, 2] + rank - plan[at, 1]), pa.array(plan[at, 3])],
                 names=[*names, "sequence_id", "offset"])
 
     same = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids_crc32")
-    schema = T.StructType([f for f in pieces.schema if f.name != "bucket"]
-                          + [T.StructField(n, T.LongType()) for n in ("sequence_id", "offset")])
-    return pieces.withColumn("number", F.row_number().over(same).cast("long")).mapInArrow(placed, schema)
+    kept = [f for f in pieces.schema if f.name != "bucket"]
+    ranked = (pieces.withColumn("number", F.row_number().over(same))
+              .join(counted.select("length", "bucket", earlier.alias("earlier")), ["length", "bucket"])
+              .select(*[f.name for f in kept], (F.col("earlier") + F.col("number") - 1).alias("rank")))
+    return ranked.mapInArrow(placed, T.StructType([*kept, *[T.StructField(n, T.LongType()) for n in ("sequence_id", "offset")]]))
 
 
 ship_by_value(__name__)
