@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from gridshare.llm import (fingerprints, language, mixing, packing, quality, simhash_dedup, substring_dedup,
                            suffix_array_dedup, top_k, toxicity)
+from gridshare.llm.scratch import Scratch
+from gridshare.llm.text import blocks
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, region long, row string, size int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,6 +81,24 @@ def test_repeated_rows_and_null_ids_are_copies(spark):
     assert suffix_array_dedup.remove_repeated_bytes(spark, rows.limit(0), 150).collect() == []
 
 
+def test_tasks_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["bytes"])
+
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("long "), 20_000).alias("text"))
+    got = Scratch(spark, "batches").put(texts.mapInArrow(sizes, "bytes long")).agg(F.max("bytes"), F.sum("bytes")).first()
+    assert got[0] < 5_000_000 and got[1] >= 30_000_000
+
+
+def test_blocks_hold_every_row_once_and_split_no_group():
+    rows = pa.RecordBatch.from_pydict({"text": ["ab", None, "", "abcdef", "a", "b", "c"]})
+    parts = [block.column("text").to_pylist() for block in blocks(rows, "text", 3)]
+    assert parts == [["ab", None, ""], ["abcdef"], ["a", "b", "c"]]
+    assert [len(block) for block in blocks(rows, "text", 3, np.array([0, 4, 6, 7]))] == [4, 3]
+    assert not list(blocks(rows.slice(0, 0), "text"))
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
