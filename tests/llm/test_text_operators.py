@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from gridshare.llm import (fingerprints, language, mixing, packing, quality, simhash_dedup, substring_dedup,
                            suffix_array_dedup, top_k, toxicity)
+from gridshare.llm.repeats import readable
 from gridshare.llm.scratch import Scratch
 from gridshare.llm.text import blocks
 
@@ -99,6 +100,11 @@ def test_blocks_hold_every_row_once_and_split_no_group():
     assert not list(blocks(rows.slice(0, 0), "text"))
 
 
+def test_readable_keeps_all_but_split_characters(spark):
+    kept = spark.createDataFrame([(b"a\xc3\xa9\xef\xbf\xbd",), (b"\xa9b\xe2\x80",), (b"",), (None,)], "kept binary")
+    assert [row[0] for row in kept.select(readable(F.col("kept"))).collect()] == ["aé\ufffd", "b", "", None]
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
