@@ -21,7 +21,7 @@ from gridshare.plans.catalogue import STORED_FEED, STORED_PBP
 from gridshare.plans.corrections import current_plays, merge_into
 from gridshare.plans.shares import (WEIGHT, eligible_rows, family_shares, feed_plays, pbp_plays, read_share_tables,
                                     store_share_tables)
-from gridshare.session import checkpoint_dir, job_dir
+from gridshare.session import job_dir, staged
 from gridshare.sources.published import PublishedTable
 from gridshare.sources.tables import CHARTS_SCHEMA, PLAYS_SCHEMA, Tables
 
@@ -32,9 +32,13 @@ def quarantine(spark: SparkSession, store: str) -> PublishedTable:
 
 
 def latest_charts(normalized: DataFrame) -> DataFrame:
-    """Every valid snap once, as charted last; snaps without a pid can't be told apart and all stay."""
+    """Every valid snap once, as charted last; snaps without a pid can't be told apart and all stay.
+
+    The snaps of a game are brought together once, which serves both steps and
+    leaves few rows to shuffle when they are counted by game week.
+    """
     newest = F.max("charted_at").over(Window.partitionBy("gid", "pid"))
-    return (normalized.where("valid").drop("valid").distinct().withColumn("_newest", newest)
+    return (normalized.where("valid").drop("valid").repartition("gid").distinct().withColumn("_newest", newest)
             .where("pid IS NULL OR charted_at = _newest").drop("_newest"))
 
 
@@ -46,11 +50,10 @@ def run_week(spark: SparkSession, root: str, store: str) -> None:
     merge_into(spark, f"{store}/plays", t.pbp)
 
     no_plays = spark.createDataFrame([], PLAYS_SCHEMA)  # a snap counts once, whatever the play feed repeats
-    snaps = feed_plays(latest_charts(normalized), no_plays, t.games.distinct())
+    snaps = staged(spark, feed_plays(latest_charts(normalized), no_plays, t.games.distinct()))
     bases = [(snaps, STORED_FEED, F.sum(WEIGHT)), (pbp_plays(current_plays(spark, f"{store}/plays").read()), STORED_PBP, F.count(F.lit(1)))]
-    checkpoint_dir(spark)
     feed, pbp = (family_shares(base, metrics) for base, metrics, _ in bases)
-    shares = feed.unionByName(pbp).checkpoint()
+    shares = staged(spark, feed.unionByName(pbp))
     counts = [eligible_rows(base, metrics).groupBy("metric_type", "seas", "week", F.col("side").alias("side_team"))
               .agg(count.cast("long").alias("snaps")) for base, metrics, count in bases]
     assert_share_tables_ok(share_table_checks_of(shares, counts[0].unionByName(counts[1])))

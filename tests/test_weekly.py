@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from gridshare.__main__ import main
 from gridshare.plans import weekly
+from gridshare.plans.audits import normalize_charts_of
 from gridshare.plans.corrections import current_plays
 from gridshare.plans.shares import read_share_tables
 from gridshare.sources.feed_sessions import as_feed_pages, landed_responses
+from gridshare.sources.tables import Tables
 from tests.support import assert_same_rows, oracle
 
 
@@ -21,6 +23,12 @@ def test_weekly_run_matches_sql(spark, data_dir, folder):
     assert_same_rows(weekly.weekly_run(spark, root).toPandas(), oracle(root, "weekly_run"))
 
 
+def test_charts_are_shuffled_once(spark, data_dir):
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    plan = weekly.latest_charts(normalize_charts_of(tables.charts, tables.teams))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(gid") == 1 and "Window" in plan
+
+
 def test_second_run_changes_nothing_and_a_failed_check_publishes_nothing(spark, data_dir, scratch, monkeypatch):
     root, store = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="week-", dir=scratch)
 
