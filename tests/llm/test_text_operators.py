@@ -105,6 +105,24 @@ def test_readable_keeps_all_but_split_characters(spark):
     assert [row[0] for row in kept.select(readable(F.col("kept"))).collect()] == ["aé\ufffd", "b", "", None]
 
 
+def test_readable_drops_the_bytes_that_python_ignores(spark):
+    # Made-up texts that are damaged on purpose: pieces of characters in any order.
+    draw = random.Random(8)
+    letters = "aé—\ufffd\u07ff\u0800\ud7ff\ue000\U00010000\U0010ffff\n$".encode()
+    kept = [b"".join(letters[a:a + draw.randint(0, 4)] for a in draw.choices(range(len(letters)), k=12)) for _ in range(500)]
+    kept += [bytes(draw.choices(range(256), k=30)) for _ in range(500)]
+    rows = spark.createDataFrame([(bytearray(raw),) for raw in kept], "kept binary")
+    got = {bytes(row.kept): row.text for row in rows.select("kept", readable(F.col("kept")).alias("text")).collect()}
+    assert got == {raw: raw.decode("utf-8", "ignore") for raw in kept}
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_known_languages, corpus_pipeline.drop_repeated_passages])
+def test_pipeline_tasks_need_one_python_process(spark, capsys, stage):
+    documents = frame(spark, made_up_texts()).withColumn("n_chars", F.length("text"))
+    stage(spark, documents, "").explain()
+    assert len(re.findall("ArrowEvalPython|MapInArrow", capsys.readouterr().out)) == 1
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
